@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import sales
+from cadenza.plans import customers, geography, retention, sales
 from cadenza.sources.store import load_store
 
 # Reporting date of the scheduled reports: the first day after the store's
@@ -60,3 +60,129 @@ def top_genre_by_country(spark: SparkSession, path: str) -> DataFrame:
 
 def product_affinity(spark: SparkSession, path: str) -> DataFrame:
     return sales.product_affinity(load_store(spark, path))
+
+
+# Geography.
+
+def revenue_by_location(spark: SparkSession, path: str) -> DataFrame:
+    return geography.revenue_by_location(load_store(spark, path))
+
+
+def revenue_by_known_state(spark: SparkSession, path: str) -> DataFrame:
+    return geography.revenue_by_known_state(load_store(spark, path))
+
+
+def invoice_stats_by_country(spark: SparkSession, path: str) -> DataFrame:
+    return geography.invoice_stats_by_country(load_store(spark, path))
+
+
+def customer_value_by_country(spark: SparkSession, path: str) -> DataFrame:
+    return geography.customer_value_by_country(load_store(spark, path))
+
+
+def billed_abroad(spark: SparkSession, path: str) -> DataFrame:
+    return geography.billed_abroad(load_store(spark, path))
+
+
+def country_revenue_share(spark: SparkSession, path: str) -> DataFrame:
+    return geography.country_revenue_share(load_store(spark, path))
+
+
+def customer_demographics(spark: SparkSession, path: str) -> DataFrame:
+    return geography.customer_demographics(load_store(spark, path))
+
+
+# Customer behaviour and value.
+
+def customer_profile(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_profile(load_store(spark, path))
+
+
+def purchase_patterns(spark: SparkSession, path: str) -> DataFrame:
+    return customers.purchase_patterns(load_store(spark, path))
+
+
+def top_customers_by_country(spark: SparkSession, path: str) -> DataFrame:
+    return customers.top_customers_by_country(load_store(spark, path))
+
+
+def top_track_per_customer(spark: SparkSession, path: str) -> DataFrame:
+    return customers.top_track_per_customer(load_store(spark, path))
+
+
+def favorite_genre_per_customer(spark: SparkSession, path: str) -> DataFrame:
+    return customers.favorite_genre_per_customer(load_store(spark, path))
+
+
+def multi_genre_customers(spark: SparkSession, path: str) -> DataFrame:
+    return customers.multi_genre_customers(load_store(spark, path))
+
+
+def multi_genre_buyers(spark: SparkSession, path: str) -> DataFrame:
+    return customers.multi_genre_buyers(load_store(spark, path))
+
+
+def spending_by_date(spark: SparkSession, path: str) -> DataFrame:
+    return customers.spending_by_date(load_store(spark, path))
+
+
+def rep_sales(spark: SparkSession, path: str) -> DataFrame:
+    return customers.rep_sales(load_store(spark, path))
+
+
+def support_rep_activity(spark: SparkSession, path: str) -> DataFrame:
+    return customers.support_rep_activity(load_store(spark, path), as_of=report_as_of(spark))
+
+
+def tenure_segments(spark: SparkSession, path: str) -> DataFrame:
+    return customers.tenure_segments(load_store(spark, path), as_of=report_as_of(spark))
+
+
+def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_lifetime_value(load_store(spark, path), as_of=report_as_of(spark))
+
+
+# Churn, retention and risk.
+
+def churn_rate(spark: SparkSession, path: str) -> DataFrame:
+    return retention.churn_rate(load_store(spark, path))
+
+
+def churn_by_country(spark: SparkSession, path: str) -> DataFrame:
+    return retention.churn_by_country(load_store(spark, path))
+
+
+def churn_by_city(spark: SparkSession, path: str) -> DataFrame:
+    return retention.churn_by_city(load_store(spark, path))
+
+
+def churn_by_state(spark: SparkSession, path: str) -> DataFrame:
+    return retention.churn_by_state(load_store(spark, path))
+
+
+def cohort_churn_by_region(spark: SparkSession, path: str) -> DataFrame:
+    return retention.cohort_churn_by_region(load_store(spark, path))
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return retention.cohort_retention(load_store(spark, path))
+
+
+def new_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return retention.new_customers_by_month(load_store(spark, path))
+
+
+def no_recent_purchase(spark: SparkSession, path: str) -> DataFrame:
+    return retention.no_recent_purchase(load_store(spark, path), as_of=report_as_of(spark))
+
+
+def lapsed_customers(spark: SparkSession, path: str) -> DataFrame:
+    return retention.lapsed_customers(load_store(spark, path), as_of=report_as_of(spark))
+
+
+def risk_profile(spark: SparkSession, path: str) -> DataFrame:
+    return retention.risk_profile(load_store(spark, path), as_of=report_as_of(spark))
+
+
+def inactive_customers(spark: SparkSession, path: str) -> DataFrame:
+    return retention.inactive_customers(load_store(spark, path), as_of=report_as_of(spark))
