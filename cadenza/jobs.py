@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import customers, geography, retention, sales
+from cadenza.plans import customers, geography, quality, retention, sales, trends
 from cadenza.sources.store import load_store
 
 # Reporting date of the scheduled reports: the first day after the store's
@@ -186,3 +186,63 @@ def risk_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def inactive_customers(spark: SparkSession, path: str) -> DataFrame:
     return retention.inactive_customers(load_store(spark, path), as_of=report_as_of(spark))
+
+
+# Sales trends and catalog.
+
+def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return trends.monthly_revenue(load_store(spark, path))
+
+
+def genre_revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return trends.genre_revenue_by_month(load_store(spark, path))
+
+
+def track_sales(spark: SparkSession, path: str) -> DataFrame:
+    return trends.track_sales(load_store(spark, path))
+
+
+def top_artists(spark: SparkSession, path: str) -> DataFrame:
+    return trends.top_artists(load_store(spark, path))
+
+
+def top_albums(spark: SparkSession, path: str) -> DataFrame:
+    return trends.top_albums(load_store(spark, path))
+
+
+def genre_totals(spark: SparkSession, path: str) -> DataFrame:
+    return trends.genre_totals(load_store(spark, path))
+
+
+def catalog_by_genre(spark: SparkSession, path: str) -> DataFrame:
+    return trends.catalog_by_genre(load_store(spark, path))
+
+
+def unsold_tracks(spark: SparkSession, path: str) -> DataFrame:
+    return trends.unsold_tracks(load_store(spark, path))
+
+
+def price_point_sales(spark: SparkSession, path: str) -> DataFrame:
+    return trends.price_point_sales(load_store(spark, path))
+
+
+def basket_sizes(spark: SparkSession, path: str) -> DataFrame:
+    return trends.basket_sizes(load_store(spark, path))
+
+
+def refund_lines(spark: SparkSession, path: str) -> DataFrame:
+    return trends.refund_lines(load_store(spark, path))
+
+
+# Data quality.
+
+def invoice_total_check(spark: SparkSession, path: str) -> DataFrame:
+    return quality.invoice_total_check(load_store(spark, path))
+
+
+def orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_references(load_store(spark, path))
+
+
+def duplicate_lines(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_lines(load_store(spark, path))
