@@ -13,7 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import customers, geography, quality, retention, sales, trends
+from cadenza.plans import approx, catalog, customers, geography, mining, models, quality, retention, sales, trends
+from cadenza.plans.batch import analysis_batch as run_batch
+from cadenza.session import fresh_dir
+from cadenza.streaming import running_totals
 from cadenza.sources.store import load_store
 
 # Reporting date of the scheduled reports: the first day after the store's
@@ -246,3 +249,80 @@ def orphan_references(spark: SparkSession, path: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, path: str) -> DataFrame:
     return quality.duplicate_lines(load_store(spark, path))
+
+
+# Store loading and schema change.
+
+def store_load(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.store_load(load_store(spark, path))
+
+
+def add_release_year(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.add_release_year(load_store(spark, path))
+
+
+# Approximate answers and basket mining.
+
+def approx_buyers_by_country(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_buyers_by_country(load_store(spark, path))
+
+
+def approx_total_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_total_quantiles(load_store(spark, path))
+
+
+def approx_hot_tracks(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_hot_tracks(load_store(spark, path))
+
+
+def frequent_genre_sets(spark: SparkSession, path: str) -> DataFrame:
+    return mining.frequent_genre_sets(load_store(spark, path))
+
+
+def genre_association_rules(spark: SparkSession, path: str) -> DataFrame:
+    return mining.genre_association_rules(load_store(spark, path))
+
+
+# Learned models.
+
+def customer_segments(spark: SparkSession, path: str) -> DataFrame:
+    return models.customer_segments(load_store(spark, path), as_of=report_as_of(spark))
+
+
+def churn_prediction(spark: SparkSession, path: str) -> DataFrame:
+    return models.churn_prediction(load_store(spark, path), as_of=report_as_of(spark))
+
+
+def lifetime_value_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return models.lifetime_value_forecast(load_store(spark, path), as_of=report_as_of(spark))
+
+
+def album_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return models.album_recommendations(load_store(spark, path))
+
+
+# Streaming running totals: each call streams the table into a fresh folder
+# under the cluster's shared directory and returns the final totals.
+
+
+def streaming_revenue_by_country(spark: SparkSession, path: str) -> DataFrame:
+    total = running_totals.REVENUE_BY_COUNTRY
+    return running_totals.run_to_completion(spark, total, path, fresh_dir(spark, "revenue_by_country"))
+
+
+def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
+    total = running_totals.DAILY_SALES
+    return running_totals.run_to_completion(spark, total, path, fresh_dir(spark, "daily_sales"))
+
+
+def streaming_track_sales(spark: SparkSession, path: str) -> DataFrame:
+    total = running_totals.TRACK_SALES
+    return running_totals.run_to_completion(spark, total, path, fresh_dir(spark, "track_sales"))
+
+
+# The whole batch: every analysis saved as a table in a fresh output folder.
+
+
+def analysis_batch(spark: SparkSession, path: str) -> DataFrame:
+    output = fresh_dir(spark, "analysis_batch")
+    return run_batch(spark, path, output, as_of=report_as_of(spark))

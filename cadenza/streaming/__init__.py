@@ -1,0 +1,29 @@
+"""Structured Streaming jobs: running totals kept in Spark's state store."""
+
+from cadenza.streaming.running_totals import (
+    DAILY_SALES,
+    REVENUE_BY_COUNTRY,
+    TRACK_SALES,
+    RunningTotal,
+    current,
+    daily_sales,
+    read_table_stream,
+    revenue_by_country,
+    run_to_completion,
+    start,
+    track_sales,
+)
+
+__all__ = [
+    "DAILY_SALES",
+    "REVENUE_BY_COUNTRY",
+    "TRACK_SALES",
+    "RunningTotal",
+    "current",
+    "daily_sales",
+    "read_table_stream",
+    "revenue_by_country",
+    "run_to_completion",
+    "start",
+    "track_sales",
+]
