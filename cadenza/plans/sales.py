@@ -81,7 +81,9 @@ def _artist_units(store: Store, by_track: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-_ARTIST_ORDER = [F.desc_nulls_last("artist_units"), F.asc_nulls_first("artist_name")]
+def _artist_order() -> list:
+    """Most units first, ties to the lowest artist name."""
+    return [F.desc_nulls_last("artist_units"), F.asc_nulls_first("artist_name")]
 
 
 def genre_share(store: Store, country: str = "USA") -> DataFrame:
@@ -97,7 +99,7 @@ def genre_share(store: Store, country: str = "USA") -> DataFrame:
     """
     by_track = _resident_genre_units(store, country)
     shares = _genre_units(by_track)
-    best = top_k(_artist_units(store, by_track), 1, _ARTIST_ORDER).select(
+    best = top_k(_artist_units(store, by_track), 1, _artist_order()).select(
         F.lit(True).alias("_named"), F.col("artist_name").alias("top_artist")
     )
     return (
@@ -116,7 +118,7 @@ def genre_share_top_artist(store: Store, country: str = "USA") -> DataFrame:
     by_track = _resident_genre_units(store, country)
     shares = _genre_units(by_track)
     per_artist = _artist_units(store, by_track, "genre_name")
-    best = top_per_group(per_artist, ["genre_name"], _ARTIST_ORDER, n=1).select(
+    best = top_per_group(per_artist, ["genre_name"], _artist_order(), n=1).select(
         F.col("genre_name"), F.col("artist_name").alias("top_artist")
     )
     joined = shares.join(best, shares["genre"].eqNullSafe(best["genre_name"]), "left")
