@@ -99,15 +99,14 @@ def genre_share(store: Store, country: str = "USA") -> DataFrame:
     """
     by_track = _resident_genre_units(store, country)
     shares = _genre_units(by_track)
-    best = top_k(_artist_units(store, by_track), 1, _artist_order()).select(
-        F.lit(True).alias("_named"), F.col("artist_name").alias("top_artist")
-    )
-    return (
-        shares.withColumn("_named", F.col("genre").isNotNull())
-        .join(bounded(best), "_named", "left")
-        .select("genre", "total_sales", "percentage_of_total_sales", "top_artist")
-        .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("genre"))
-    )
+    # One value for the whole result: a scalar subquery, evaluated once.
+    best = top_k(_artist_units(store, by_track), 1, _artist_order()).select("artist_name").scalar()
+    return shares.select(
+        "genre",
+        "total_sales",
+        "percentage_of_total_sales",
+        F.when(F.col("genre").isNotNull(), best).alias("top_artist"),
+    ).orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("genre"))
 
 
 def genre_share_top_artist(store: Store, country: str = "USA") -> DataFrame:
