@@ -8,7 +8,7 @@ count each time.  Names are compared as stored bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.money import MONEY, line_revenue, money_sum
@@ -220,6 +220,13 @@ def top_genre_by_country(store: Store, exclude: str = "USA") -> DataFrame:
     )
 
 
+def _known_kind(kind: Column) -> Column:
+    # The same predicate the optimizer infers from the name lookup below; stating
+    # it on both sides keeps the two halves of the self-join one identical plan,
+    # which Spark then computes and shuffles once.
+    return kind.eqNullSafe(1) | kind.eqNullSafe(2) | kind.eqNullSafe(3)
+
+
 def product_affinity(store: Store, more_than: int = 5) -> DataFrame:
     """Co-purchase counts of differing genres (type 1), artists (2) and albums (3).
 
@@ -233,22 +240,21 @@ def product_affinity(store: Store, more_than: int = 5) -> DataFrame:
     dims = track_artists(store).join(
         genre_names(store).select("genre_id", F.lit(True).alias("_has_genre")), "genre_id", "left"
     )
-    lines = (
-        store.invoice_line.where(F.col("track_id").isNotNull())
-        .groupBy("invoice_id", "track_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    lines = store.invoice_line.where(F.col("track_id").isNotNull()).select("invoice_id", "track_id")
     levels = F.array(
         F.struct(F.lit(1).alias("kind"), F.when(F.col("_has_genre"), F.col("genre_id")).alias("item")),
         F.struct(F.lit(2).alias("kind"), F.col("artist_id").alias("item")),
         F.struct(F.lit(3).alias("kind"), F.col("album_id").alias("item")),
     )
+    # One shuffle places every (invoice, level) together; counting items per
+    # invoice and pairing them then run inside those partitions.
     items = (
         lines.join(dims.select("track_id", "genre_id", "_has_genre", "artist_id", "album_id"), "track_id")
-        .select("invoice_id", "n", F.inline(levels))
-        .where(F.col("item").isNotNull())
+        .select("invoice_id", F.inline(levels))
+        .where(F.col("item").isNotNull() & _known_kind(F.col("kind")))
+        .repartition("invoice_id", "kind")
         .groupBy("invoice_id", "kind", "item")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     pairs = item_pair_counts(items, "invoice_id", "kind", "item")
     names = (
