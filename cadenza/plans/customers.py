@@ -251,9 +251,9 @@ def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
     """Customers whose customer_id equals the id of an invoice whose lines span
     at least ``min_genres`` genres.
 
-    This keeps the original report's join of a line's invoice_id to the
-    customer id, which is not the buyer: a listed customer may have bought
-    nothing.  :func:`multi_genre_buyers` attributes lines to their real buyer.
+    This is the established report definition: it matches a line's
+    invoice_id to the customer id, which is not the buyer, so a listed
+    customer may have bought nothing.  :func:`multi_genre_buyers` attributes lines to their real buyer.
     Columns: customer_id, first_name, last_name.
     """
     wide = (

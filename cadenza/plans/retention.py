@@ -141,7 +141,7 @@ def no_recent_purchase(store: Store, as_of: DateLike = None, months: int = 3) ->
     """Customers with no invoice at all, or with any invoice dated before the
     cutoff ``months`` before ``as_of`` - even if they also bought after it.
 
-    This keeps the original report's filter, which tests each invoice rather
+    This is the established report definition, which tests each invoice rather
     than the latest; :func:`lapsed_customers` answers "who has not bought
     since the cutoff".  Columns: customer_id, first_name, last_name.
     """

@@ -92,9 +92,9 @@ def genre_share(store: Store, country: str = "USA") -> DataFrame:
 
     The top artist is the artist name with most units over the same lines
     (tracks with album and artist rows), ties to the lowest name.  It is the
-    same on every row, and NULL on the row of the NULL genre name: this keeps
-    the original report's behaviour, whose per-genre lookup never looked at the
-    genre.  :func:`genre_share_top_artist` gives each genre its own artist.
+    same on every row, and NULL on the row of the NULL genre name: this is
+    the established report definition, whose per-genre lookup never looks at
+    the genre.  :func:`genre_share_top_artist` gives each genre its own artist.
     Columns: genre, total_sales, percentage_of_total_sales, top_artist.
     """
     by_track = _resident_genre_units(store, country)

@@ -33,6 +33,6 @@ def test_rerun_skips_published_and_redoes_missing(spark, data_dir, scratch):
     assert (out / "risk_profile" / "_SUCCESS").exists()
 
 
-def test_every_contracted_analysis_is_in_the_batch():
+def test_every_store_analysis_is_in_the_batch():
     assert len(ANALYSES) == 64
     assert "store_load" not in ANALYSES and "add_release_year" not in ANALYSES
