@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,19 +127,27 @@ def analysis_batch(
     output_path: str,
     as_of: DateLike = None,
     only: list[str] | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Compute every analysis (or those in ``only``) over the store at
     ``input_path`` and save each under ``output_path``; resume-safe.
 
+    Up to ``parallel`` analyses run at once as concurrent Spark jobs, so small
+    analyses do not leave the cluster idle while a large one finishes.
     Returns one row per analysis with the row count of its saved table.
     Columns: analysis_name, row_count.
     """
     store = load_store(spark, input_path).load_all()
     files.mkdirs(spark, output_path)
     names = list(ANALYSES) if only is None else list(only)
-    for name in names:
-        if not files.exists(spark, f"{output_path}/{name}"):
-            publish(spark, ANALYSES[name](store, as_of), output_path, name)
+    todo = [name for name in names if not files.exists(spark, f"{output_path}/{name}")]
+
+    def run(name: str) -> None:
+        publish(spark, ANALYSES[name](store, as_of), output_path, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel))) as pool:
+        for future in [pool.submit(run, name) for name in todo]:
+            future.result()
     counts = [(name, spark.read.parquet(f"{output_path}/{name}").count()) for name in names]
     return spark.createDataFrame(counts, "analysis_name string, row_count bigint").select(
         "analysis_name", F.col("row_count").cast("bigint")
