@@ -81,3 +81,12 @@ def test_saved_table_gains_the_column(spark, data_dir, scratch):
             add_column_to_table(spark, "album_saved_for_test", "Release_Year", "int")
     finally:
         spark.sql("DROP TABLE IF EXISTS album_saved_for_test")
+
+
+def test_cluster_conf_sizes_and_caps_the_shuffle():
+    from cadenza.session import MAX_SHUFFLE_PARTITIONS, cluster_conf
+
+    small = cluster_conf(50 * 2**20, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    huge = cluster_conf(100 * 2**40, total_cores=8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
