@@ -55,6 +55,48 @@ def cluster_conf(input_bytes: int, total_cores: int, shuffle_fraction: float = 0
     }
 
 
+def build_session(
+    app: str = "cadenza", master: str | None = None, conf: dict[str, str] | None = None
+) -> SparkSession:
+    """Get or create a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared working folder, from ``spark.checkpoint.dir``.
+
+    Intermediate tables, streaming checkpoints and staged results go there, so
+    every executor can reach them and they survive the loss of one.  Only a
+    local-mode session without the setting gets a fresh temporary folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        checkpoint = spark.sparkContext.getCheckpointDir()
+        configured = checkpoint or None
+    if configured:
+        return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a folder all executors share"
+        )
+    folder = tempfile.mkdtemp(prefix="cadenza-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def fresh_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder name under :func:`shared_dir` for one run."""
+    import uuid
+
+    return f"{shared_dir(spark)}/cadenza/{purpose}-{uuid.uuid4().hex}"
+
+
 __all__ = [
     "MAX_SHUFFLE_PARTITIONS",
     "PARTITION_BYTES",
