@@ -24,6 +24,18 @@ def bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def lookup(dimension: DataFrame) -> DataFrame:
+    """Mark a dimension (one row per key) as the hash-build side of a
+    shuffled join with a much larger fact table.
+
+    Both sides are shuffled on the key, each task hashes its slice of the
+    dimension and streams the fact rows past it: the fact side is never
+    sorted, and the dimension is never broadcast, so its size does not
+    matter.  Adaptive execution still splits a hot key's partition.
+    """
+    return dimension.hint("shuffle_hash")
+
+
 def top_k(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order``; order must be total for a stable answer."""
     return df.orderBy(*order).limit(int(n))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import DateLike, as_of_date, days_since
 from cadenza.functions.money import MONEY, line_revenue, money_sum
-from cadenza.operators.ranking import bounded, top_per_group
+from cadenza.operators.ranking import bounded, lookup, top_per_group
 from cadenza.plans.common import customer_invoice_summary, genre_names, track_genres
 from cadenza.sources.store import Store
 
@@ -241,7 +241,7 @@ def _genres_of_invoices(store: Store) -> DataFrame:
     """Distinct (invoice_id, genre_id) over lines whose track and genre rows exist."""
     return (
         store.invoice_line.select("invoice_id", "track_id")
-        .join(track_genres(store).select("track_id", "genre_id"), "track_id")
+        .join(lookup(track_genres(store).select("track_id", "genre_id")), "track_id")
         .select("invoice_id", "genre_id")
         .distinct()
     )

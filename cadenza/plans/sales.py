@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.money import MONEY, line_revenue, money_sum
 from cadenza.operators.pairs import item_pair_counts
-from cadenza.operators.ranking import bounded, rank_all, top_k, top_per_group
+from cadenza.operators.ranking import bounded, lookup, rank_all, top_k, top_per_group
 from cadenza.operators.shares import with_share
 from cadenza.plans.common import (
     genre_names,
@@ -249,7 +249,7 @@ def product_affinity(store: Store, more_than: int = 5) -> DataFrame:
     # One shuffle places every (invoice, level) together; counting items per
     # invoice and pairing them then run inside those partitions.
     items = (
-        lines.join(dims.select("track_id", "genre_id", "_has_genre", "artist_id", "album_id"), "track_id")
+        lines.join(lookup(dims.select("track_id", "genre_id", "_has_genre", "artist_id", "album_id")), "track_id")
         .select("invoice_id", F.inline(levels))
         .where(F.col("item").isNotNull() & _known_kind(F.col("kind")))
         .repartition("invoice_id", "kind")

@@ -50,3 +50,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def signature(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """(modification time, total bytes, file count) of ``path``; None if absent.
+
+    Changes when files are added, removed or rewritten, so it can tell whether
+    a table checked before is still the same data.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    summary = fs.getContentSummary(hpath)
+    return (int(status.getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))

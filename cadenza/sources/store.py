@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.sources import files
 from cadenza.sources.schemas import TABLES, schema_of
 
 
@@ -47,6 +48,24 @@ def check_schema(table: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema_of(table).fields])
 
 
+# Tables whose stored schema passed the check, by (table, location, file
+# signature).  Reading an unchanged table again uses its declared schema and
+# skips Parquet schema inference, which runs a Spark job per table.
+_CHECKED: set[tuple[str, str, tuple[int, int, int]]] = set()
+
+
+def _read_checked(spark: SparkSession, table: str, location: str) -> DataFrame:
+    stamp = files.signature(spark, location)
+    if stamp is None:
+        raise StoreSchemaError(f"table {table}: no data at {location}")
+    key = (table, location, stamp)
+    if key in _CHECKED:
+        return spark.read.schema(schema_of(table)).parquet(location)
+    checked = check_schema(table, spark.read.parquet(location))
+    _CHECKED.add(key)
+    return checked
+
+
 class Store:
     """Lazy access to the eight store tables.
 
@@ -77,16 +96,7 @@ class Store:
         if name not in self._frames:
             if self.path is None:
                 raise StoreSchemaError(f"table {name}: not provided")
-            location = _table_path(self.path, name)
-            try:
-                df = self.spark.read.parquet(location)
-            except Exception as exc:
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    raise StoreSchemaError(
-                        f"table {name}: no data at {location}"
-                    ) from None
-                raise
-            self._frames[name] = check_schema(name, df)
+            self._frames[name] = _read_checked(self.spark, name, _table_path(self.path, name))
         return self._frames[name]
 
     # Named accessors keep analysis code short and readable.
