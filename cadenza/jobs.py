@@ -13,7 +13,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.plans import approx, catalog, customers, geography, mining, models, quality, retention, sales, trends
+from cadenza.plans import (
+    approx,
+    catalog,
+    customers,
+    geography,
+    mining,
+    models,
+    quality,
+    relational,
+    retention,
+    sales,
+    trends,
+)
 from cadenza.plans.batch import analysis_batch as run_batch
 from cadenza.session import fresh_dir
 from cadenza.streaming import running_totals
@@ -326,3 +338,77 @@ def streaming_track_sales(spark: SparkSession, path: str) -> DataFrame:
 def analysis_batch(spark: SparkSession, path: str) -> DataFrame:
     output = fresh_dir(spark, "analysis_batch")
     return run_batch(spark, path, output, as_of=report_as_of(spark))
+
+
+# Relational building blocks, one small whole-table query each.
+
+def table_scan(spark: SparkSession, path: str) -> DataFrame:
+    return relational.table_scan(load_store(spark, path))
+
+
+def project_alias(spark: SparkSession, path: str) -> DataFrame:
+    return relational.project_alias(load_store(spark, path))
+
+
+def filter_equal(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_equal(load_store(spark, path))
+
+
+def filter_not_equal(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_not_equal(load_store(spark, path))
+
+
+def filter_compare(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_compare(load_store(spark, path))
+
+
+def filter_between(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_between(load_store(spark, path))
+
+
+def filter_null(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_null(load_store(spark, path))
+
+
+def filter_boolean(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_boolean(load_store(spark, path))
+
+
+def join_inner(spark: SparkSession, path: str) -> DataFrame:
+    return relational.join_inner(load_store(spark, path))
+
+
+def join_left(spark: SparkSession, path: str) -> DataFrame:
+    return relational.join_left(load_store(spark, path))
+
+
+def join_left_range(spark: SparkSession, path: str) -> DataFrame:
+    return relational.join_left_range(load_store(spark, path))
+
+
+def agg_sum(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_sum(load_store(spark, path))
+
+
+def agg_count(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_count(load_store(spark, path))
+
+
+def agg_count_distinct(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_count_distinct(load_store(spark, path))
+
+
+def agg_min_max(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_min_max(load_store(spark, path))
+
+
+def agg_conditional(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_conditional(load_store(spark, path))
+
+
+def agg_having(spark: SparkSession, path: str) -> DataFrame:
+    return relational.agg_having(load_store(spark, path))
+
+
+def group_by_dedup(spark: SparkSession, path: str) -> DataFrame:
+    return relational.group_by_dedup(load_store(spark, path))
