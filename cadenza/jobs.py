@@ -145,6 +145,10 @@ def rep_sales(spark: SparkSession, path: str) -> DataFrame:
     return customers.rep_sales(load_store(spark, path))
 
 
+def manager_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return customers.manager_rollup(load_store(spark, path))
+
+
 def support_rep_activity(spark: SparkSession, path: str) -> DataFrame:
     return customers.support_rep_activity(load_store(spark, path), as_of=report_as_of(spark))
 
@@ -213,6 +217,10 @@ def genre_revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
     return trends.genre_revenue_by_month(load_store(spark, path))
 
 
+def genre_growth_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return trends.genre_growth_by_year(load_store(spark, path))
+
+
 def track_sales(spark: SparkSession, path: str) -> DataFrame:
     return trends.track_sales(load_store(spark, path))
 

@@ -339,3 +339,82 @@ def rep_sales(store: Store) -> DataFrame:
         "customers",
         "total_spend",
     )
+
+
+def reporting_chain(store: Store) -> DataFrame:
+    """(manager_id, employee_id) for every employee and each of its managers up
+    the reports_to chain, the employee itself included.
+
+    Built one reporting level per pass; the staff table has a small fixed
+    size, so the pairs are at most its square and the loop ends after at
+    most one pass per employee, even if the data holds a cycle.
+    """
+    staff = store.employee.select("employee_id", "reports_to")
+    edges = bounded(
+        staff.where(F.col("reports_to").isNotNull()).select(
+            F.col("employee_id").alias("_child"), F.col("reports_to").alias("_parent")
+        )
+    )
+    pairs = staff.select(F.col("employee_id").alias("manager_id"), "employee_id")
+    frontier = pairs
+    for _ in range(store.employee.count()):
+        step = frontier.join(edges, frontier["manager_id"] == edges["_child"]).select(
+            F.col("_parent").alias("manager_id"), "employee_id"
+        )
+        fresh = step.join(pairs, ["manager_id", "employee_id"], "left_anti").distinct()
+        if fresh.isEmpty():
+            break
+        pairs = pairs.unionByName(fresh)
+        frontier = fresh
+    return pairs
+
+
+def manager_rollup(store: Store) -> DataFrame:
+    """Per employee: invoices and spend of the customers it supports itself,
+    and of those supported by anyone in its reporting line below it (itself
+    included), with the size of that team.  Columns: employee_id,
+    first_name, last_name, title, team_size, direct_invoices, direct_spend,
+    team_invoices, team_spend.
+    """
+    per_customer = (
+        store.invoice.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total").alias("spend"))
+    )
+    per_rep = (
+        per_customer.join(
+            store.shopper.where(F.col("support_rep_id").isNotNull()).select(
+                "customer_id", F.col("support_rep_id").alias("employee_id")
+            ),
+            "customer_id",
+        )
+        .groupBy("employee_id")
+        .agg(F.sum("invoices").alias("direct_invoices"), F.sum("spend").alias("direct_spend"))
+    )
+    chain = bounded(reporting_chain(store))
+    team = (
+        chain.join(per_rep, "employee_id", "left")
+        .groupBy("manager_id")
+        .agg(
+            F.count(F.lit(1)).alias("team_size"),
+            F.coalesce(F.sum("direct_invoices"), F.lit(0)).alias("team_invoices"),
+            money_sum("direct_spend").alias("team_spend"),
+        )
+        .withColumnRenamed("manager_id", "employee_id")
+    )
+    staff = store.employee.select("employee_id", "first_name", "last_name", "title")
+    return (
+        staff.join(team, "employee_id", "left")
+        .join(per_rep, "employee_id", "left")
+        .select(
+            "employee_id",
+            "first_name",
+            "last_name",
+            "title",
+            F.col("team_size").cast("bigint"),
+            F.coalesce(F.col("direct_invoices"), F.lit(0)).cast("bigint").alias("direct_invoices"),
+            F.col("direct_spend").cast(MONEY).alias("direct_spend"),
+            F.col("team_invoices").cast("bigint"),
+            "team_spend",
+        )
+    )

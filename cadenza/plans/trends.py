@@ -6,11 +6,11 @@ catalog afterwards, so the hot track costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import month_label
-from cadenza.functions.money import MONEY, exact_mean, line_revenue, money_sum
+from cadenza.functions.money import MONEY, exact_mean, line_revenue, money_sum, percent
 from cadenza.operators.ranking import top_k
 from cadenza.operators.shares import with_share
 from cadenza.plans.common import genre_names, track_genres
@@ -214,3 +214,40 @@ def refund_lines(store: Store) -> DataFrame:
         )
         .orderBy(F.asc("month"))
     )
+
+
+def genre_growth_by_year(store: Store) -> DataFrame:
+    """Revenue per genre id and invoice year, the previous year's revenue and
+    the change in percent (NULL for a genre's first year or a zero base).
+
+    Lines whose track and genre rows exist, on dated invoices.  The window
+    over years holds one row per year of a genre, so it stays small however
+    large the store grows.  Columns: genre_id, genre_name, year, revenue,
+    previous_revenue, growth_percent.
+    """
+    dated = store.invoice_line.join(
+        store.invoice.where(F.col("invoice_date").isNotNull()).select(
+            "invoice_id", F.year("invoice_date").alias("year")
+        ),
+        "invoice_id",
+    )
+    per_year = (
+        _per_track(dated, "year")
+        .join(track_genres(store).select("track_id", "genre_id", "genre_name"), "track_id")
+        .groupBy("genre_id", "genre_name", "year")
+        .agg(money_sum("revenue").alias("revenue"))
+    )
+    before = F.lag("revenue").over(Window.partitionBy("genre_id").orderBy("year"))
+    return (
+        per_year.withColumn("previous_revenue", before)
+        .withColumn("growth_percent", percent(F.col("revenue") - F.col("previous_revenue"), F.col("previous_revenue")))
+        .select(
+            "genre_id",
+            "genre_name",
+            F.col("year").cast("int"),
+            "revenue",
+            "previous_revenue",
+            "growth_percent",
+        )
+        .orderBy("genre_id", "year")
+    )

@@ -145,3 +145,30 @@ def test_customer_value_counts_lines(store):
 )
 def test_empty_store_gives_no_rows(spark, build):
     assert build(empty_store(spark)).count() == 0
+
+
+def test_reporting_chain_survives_a_cycle(spark):
+    import datetime as dt
+
+    from cadenza.plans.customers import manager_rollup, reporting_chain
+    from tests.edge_store import ROWS
+
+    # Made-up staff: 1 <- 2 <- 3 and a two-person cycle 4 <-> 5.
+    day = dt.date(2000, 1, 1)
+    staff = [
+        (1, "A", "One", "General Manager", None, "Canada", day, day),
+        (2, "B", "Two", "Sales Manager", 1, "Canada", day, day),
+        (3, "C", "Three", "Sales Support Agent", 2, "Canada", day, day),
+        (4, "D", "Four", "IT Staff", 5, "Canada", day, day),
+        (5, "E", "Five", "IT Manager", 4, "Canada", day, day),
+    ]
+    store = edge_store(spark, {**ROWS, "employee": staff})
+    pairs = {tuple(r) for r in reporting_chain(store).collect()}
+    assert pairs == {
+        (1, 1), (2, 2), (3, 3), (4, 4), (5, 5),
+        (2, 3), (1, 2), (1, 3), (5, 4), (4, 5),
+    }
+    rollup = {r[0]: (r[4], r[5], r[7]) for r in manager_rollup(store).collect()}
+    # Employee 1 supports customers 1-4 (8 invoices) and heads everyone below.
+    assert rollup[1] == (3, 8, 8)
+    assert rollup[3] == (1, 0, 0)
