@@ -5,6 +5,7 @@ from cadenza.streaming.running_totals import (
     REVENUE_BY_COUNTRY,
     TRACK_SALES,
     RunningTotal,
+    compact,
     current,
     daily_sales,
     read_table_stream,
@@ -19,6 +20,7 @@ __all__ = [
     "REVENUE_BY_COUNTRY",
     "TRACK_SALES",
     "RunningTotal",
+    "compact",
     "current",
     "daily_sales",
     "read_table_stream",
