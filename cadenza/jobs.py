@@ -145,6 +145,10 @@ def rep_sales(spark: SparkSession, path: str) -> DataFrame:
     return customers.rep_sales(load_store(spark, path))
 
 
+def purchase_intervals(spark: SparkSession, path: str) -> DataFrame:
+    return customers.purchase_intervals(load_store(spark, path))
+
+
 def manager_rollup(spark: SparkSession, path: str) -> DataFrame:
     return customers.manager_rollup(load_store(spark, path))
 

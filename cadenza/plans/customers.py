@@ -10,7 +10,7 @@ Day counts ignore the time of day; ``as_of`` is the reporting date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import DateLike, as_of_date, days_since
@@ -418,3 +418,72 @@ def manager_rollup(store: Store) -> DataFrame:
             "team_spend",
         )
     )
+
+
+def purchase_intervals(store: Store) -> DataFrame:
+    """Per buying customer: days between consecutive dated invoices - their
+    mean, median and longest - over its invoices in date order (two on the
+    same day are 0 days apart).  NULL statistics for customers with fewer than
+    two dated invoices.
+
+    Invoices are first counted per (customer, day); the ordered window then
+    runs over a customer's distinct invoice days, which the calendar bounds,
+    so a customer with a huge share of all invoices still yields a small
+    window.  The median is exact: the average of the two middle gaps when
+    their number is even.  Columns: customer_id, dated_invoices,
+    mean_gap_days, median_gap_days, longest_gap_days.
+    """
+    per_day = (
+        store.invoice.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+        .groupBy("customer_id", F.to_date("invoice_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(store.shopper.select("customer_id"), "customer_id", "left_semi")
+    )
+    previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    days = per_day.withColumn("day_gap", F.datediff(F.col("day"), previous))
+    # The gaps as (value, how many): n - 1 same-day gaps of 0 per day, and one
+    # gap from the previous invoice day for every day but the first.
+    gaps = (
+        days.where(F.col("n") > 1)
+        .select("customer_id", F.lit(0).alias("gap"), (F.col("n") - 1).alias("weight"))
+        .unionByName(
+            days.where(F.col("day_gap").isNotNull()).select("customer_id", F.col("day_gap").alias("gap"), F.lit(1).cast("bigint").alias("weight"))
+        )
+        .groupBy("customer_id", "gap")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    running = Window.partitionBy("customer_id").orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy("customer_id")
+    placed = (
+        gaps.withColumn("upto", F.sum("weight").over(running))
+        .withColumn("count", F.sum("weight").over(total))
+        .withColumn("low", F.floor((F.col("count") + 1) / 2))
+        .withColumn("high", F.floor(F.col("count") / 2) + 1)
+    )
+
+    def at(position: str):
+        covers = (F.col("upto") - F.col("weight") < F.col(position)) & (F.col(position) <= F.col("upto"))
+        return F.max(F.when(covers, F.col("gap")))
+
+    stats = placed.groupBy("customer_id").agg(
+        ((at("low") + at("high")) / F.lit(2.0)).alias("median_gap_days"),
+        F.max("gap").cast("int").alias("longest_gap_days"),
+    )
+    spans = per_day.groupBy("customer_id").agg(
+        F.sum("n").alias("dated_invoices"),
+        F.datediff(F.max("day"), F.min("day")).alias("span"),
+    )
+    buyers = store.invoice.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().join(
+        store.shopper.select("customer_id"), "customer_id", "left_semi"
+    )
+    return (
+        buyers.join(spans, "customer_id", "left")
+        .join(stats, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.coalesce(F.col("dated_invoices"), F.lit(0)).cast("bigint").alias("dated_invoices"),
+            F.when(F.col("dated_invoices") >= 2, F.col("span") / (F.col("dated_invoices") - 1)).alias("mean_gap_days"),
+            "median_gap_days",
+            "longest_gap_days",
+        )
+    )

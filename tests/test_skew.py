@@ -63,6 +63,7 @@ def test_hot_track_joins_are_split(spark, skewed, name):
         "top_customers_by_country",
         "spending_by_date",
         "customer_profile",
+        "purchase_intervals",
         "track_sales",
         "orphan_references",
     ],
