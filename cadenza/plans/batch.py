@@ -128,16 +128,20 @@ def analysis_batch(
     as_of: DateLike = None,
     only: list[str] | None = None,
     parallel: int = 4,
+    reuse: bool = True,
 ) -> DataFrame:
     """Compute every analysis (or those in ``only``) over the store at
     ``input_path`` and save each under ``output_path``; resume-safe.
 
     Up to ``parallel`` analyses run at once as concurrent Spark jobs, so small
-    analyses do not leave the cluster idle while a large one finishes.
+    analyses do not leave the cluster idle while a large one finishes.  With
+    ``reuse``, intermediates several analyses need (per-customer invoice
+    totals, per-invoice and per-track line totals) are computed once.
     Returns one row per analysis with the row count of its saved table.
     Columns: analysis_name, row_count.
     """
-    store = load_store(spark, input_path).load_all()
+    # Intermediates several analyses need are computed once and shared.
+    store = load_store(spark, input_path, reuse=reuse).load_all()
     files.mkdirs(spark, output_path)
     names = list(ANALYSES) if only is None else list(only)
     todo = [name for name in names if not files.exists(spark, f"{output_path}/{name}")]

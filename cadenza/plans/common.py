@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.money import line_revenue
 from cadenza.operators.ranking import bounded
 from cadenza.sources.store import Store
 
@@ -57,8 +58,9 @@ def lines_of(store: Store, invoices: DataFrame) -> DataFrame:
 def customer_invoice_summary(store: Store) -> DataFrame:
     """Per customer_id of invoice (NULL ids excluded): invoice count, exact
     spend, the count of non-NULL totals, and first and last invoice time."""
-    return (
-        store.invoice.where(F.col("customer_id").isNotNull())
+    return store.shared(
+        "customer_invoice_summary",
+        lambda: store.invoice.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("total_purchases"),
@@ -66,5 +68,28 @@ def customer_invoice_summary(store: Store) -> DataFrame:
             F.count("total").alias("_spend_n"),
             F.min("invoice_date").alias("first_purchase"),
             F.max("invoice_date").alias("last_purchase"),
-        )
+        ),
+    )
+
+
+def invoice_line_summary(store: Store) -> DataFrame:
+    """Per invoice_id of invoice_line: stored lines, lines with a track id, and
+    line revenue (quantity * unit_price, NULL products adding nothing)."""
+    return store.shared(
+        "invoice_line_summary",
+        lambda: store.invoice_line.groupBy("invoice_id").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("track_id").alias("tracks"),
+            F.sum(line_revenue()).alias("revenue"),
+        ),
+    )
+
+
+def track_line_summary(store: Store) -> DataFrame:
+    """Per track_id of invoice_line (NULL included): units and line revenue."""
+    return store.shared(
+        "track_line_summary",
+        lambda: store.invoice_line.groupBy("track_id").agg(
+            F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue")
+        ),
     )

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from cadenza.functions.dates import DateLike, as_of_date, days_since
 from cadenza.functions.money import MONEY, line_revenue, money_sum
 from cadenza.operators.ranking import bounded, lookup, top_per_group
-from cadenza.plans.common import customer_invoice_summary, genre_names, track_genres
+from cadenza.plans.common import (
+    customer_invoice_summary,
+    genre_names,
+    invoice_line_summary,
+    track_genres,
+)
 from cadenza.sources.store import Store
 
 
@@ -144,7 +149,7 @@ def support_rep_activity(store: Store, as_of: DateLike = None) -> DataFrame:
 
 def _customer_line_revenue(store: Store) -> DataFrame:
     """Line revenue per customer_id over invoices that carry lines."""
-    per_invoice = store.invoice_line.groupBy("invoice_id").agg(F.sum(line_revenue()).alias("revenue"))
+    per_invoice = invoice_line_summary(store).select("invoice_id", "revenue")
     return (
         per_invoice.join(store.invoice.select("invoice_id", "customer_id"), "invoice_id")
         .where(F.col("customer_id").isNotNull())

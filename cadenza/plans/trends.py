@@ -13,7 +13,7 @@ from cadenza.functions.dates import month_label
 from cadenza.functions.money import MONEY, exact_mean, line_revenue, money_sum, percent
 from cadenza.operators.ranking import top_k
 from cadenza.operators.shares import with_share
-from cadenza.plans.common import genre_names, track_genres
+from cadenza.plans.common import genre_names, invoice_line_summary, track_genres, track_line_summary
 from cadenza.sources.store import Store
 
 
@@ -80,7 +80,7 @@ def top_artists(store: Store, n: int = 10) -> DataFrame:
     albums = store.album.select("album_id", "artist_id")
     artists = store.artist.select("artist_id", F.col("name").alias("artist_name"))
     per_artist = (
-        _per_track(store.invoice_line)
+        track_line_summary(store)
         .join(tracks, "track_id")
         .join(albums, "album_id")
         .groupBy("artist_id")
@@ -100,7 +100,7 @@ def top_albums(store: Store, n: int = 10) -> DataFrame:
     artist_name, units, revenue."""
     tracks = store.track.select("track_id", "album_id")
     per_album = (
-        _per_track(store.invoice_line)
+        track_line_summary(store)
         .join(tracks, "track_id")
         .groupBy("album_id")
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
@@ -126,7 +126,7 @@ def genre_totals(store: Store) -> DataFrame:
     whose track and genre rows exist.  Columns: genre_id, genre_name, units,
     revenue, revenue_share."""
     per_genre = (
-        _per_track(store.invoice_line)
+        track_line_summary(store)
         .join(track_genres(store).select("track_id", "genre_id", "genre_name"), "track_id")
         .groupBy("genre_id", "genre_name")
         .agg(F.sum("units").cast("bigint").alias("units"), money_sum("revenue").alias("revenue"))
@@ -186,7 +186,7 @@ def price_point_sales(store: Store) -> DataFrame:
 def basket_sizes(store: Store) -> DataFrame:
     """Invoices per number of stored lines (0 for an invoice without lines) and
     their share of all invoices.  Columns: lines_per_invoice, invoices, share."""
-    lines = store.invoice_line.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("n"))
+    lines = invoice_line_summary(store).select("invoice_id", F.col("lines").alias("n"))
     sizes = (
         store.invoice.select("invoice_id")
         .join(lines, "invoice_id", "left")

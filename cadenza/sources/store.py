@@ -10,7 +10,8 @@ row is removed or cleaned: analyses see the rows exactly as stored.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,13 +79,40 @@ class Store:
         spark: SparkSession,
         path: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        reuse: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
+        self.reuse = reuse
         self._frames: dict[str, DataFrame] = {}
+        self._shared: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
         for name, df in (frames or {}).items():
             self._frames[name] = check_schema(name, df)
 
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """An intermediate several analyses use, such as per-customer invoice
+        totals.
+
+        Normally ``build()`` is returned as is and Spark plans it inside each
+        analysis.  With ``reuse`` (a run of many analyses over one store) it
+        is computed once, checkpointed to the shared folder and read back by
+        every later analysis, which saves repeating its scans and shuffles;
+        the checkpoint also survives the loss of an executor.
+        """
+        if not self.reuse:
+            return build()
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._shared:
+                from cadenza.session import shared_dir
+
+                shared_dir(self.spark)
+                self._shared[name] = build().checkpoint(eager=True)
+            return self._shared[name]
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Store":
         return cls(spark, None, frames)
@@ -145,6 +173,7 @@ class Store:
         return self
 
 
-def load_store(spark: SparkSession, path: str) -> Store:
-    """A lazily read store over ``path``, which holds ``<table>.parquet`` data sets."""
-    return Store(spark, path)
+def load_store(spark: SparkSession, path: str, reuse: bool = False) -> Store:
+    """A lazily read store over ``path``, which holds ``<table>.parquet`` data
+    sets; ``reuse`` shares intermediates between analyses (see Store.shared)."""
+    return Store(spark, path, reuse=reuse)
