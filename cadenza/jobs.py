@@ -225,6 +225,18 @@ def genre_growth_by_year(spark: SparkSession, path: str) -> DataFrame:
     return trends.genre_growth_by_year(load_store(spark, path))
 
 
+def sales_by_weekday(spark: SparkSession, path: str) -> DataFrame:
+    return trends.sales_by_weekday(load_store(spark, path))
+
+
+def track_length_sales(spark: SparkSession, path: str) -> DataFrame:
+    return trends.track_length_sales(load_store(spark, path))
+
+
+def album_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return trends.album_purchases(load_store(spark, path))
+
+
 def track_sales(spark: SparkSession, path: str) -> DataFrame:
     return trends.track_sales(load_store(spark, path))
 

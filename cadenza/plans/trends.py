@@ -251,3 +251,107 @@ def genre_growth_by_year(store: Store) -> DataFrame:
         )
         .orderBy("genre_id", "year")
     )
+
+
+def sales_by_weekday(store: Store) -> DataFrame:
+    """Invoices, spend and mean invoice total per ISO day of week of the
+    invoice date (1 = Monday ... 7 = Sunday; undated invoices form the NULL
+    day): the weekly rhythm of purchases.
+
+    One aggregation with a partial step per task, so the shuffle carries at
+    most eight rows per task.  Columns: weekday, day_name, invoices,
+    total_spend, mean_total.
+    """
+    return (
+        store.invoice.groupBy(
+            (F.weekday("invoice_date") + F.lit(1)).cast("int").alias("weekday"),
+            F.date_format("invoice_date", "EEEE").alias("day_name"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            money_sum("total").alias("total_spend"),
+            exact_mean("total").alias("mean_total"),
+        )
+        .orderBy(F.asc("weekday"))
+    )
+
+
+def track_length_sales(store: Store) -> DataFrame:
+    """Catalog performance by track length: per whole minute of a track's
+    length (NULL length a band of its own), the catalog track rows, those
+    that appear on at least one invoice line, and their units and line
+    revenue (0 for a band without sales).
+
+    Lines are aggregated per track before they meet the catalog, so the join
+    and the band aggregation work on catalog-sized data.  Columns: minutes,
+    tracks, tracks_sold, units, revenue.
+    """
+    sold = (
+        store.invoice_line.where(F.col("track_id").isNotNull())
+        .groupBy("track_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum(line_revenue()).alias("revenue"),
+        )
+    )
+    catalog = store.track.select(
+        "track_id", F.floor(F.col("milliseconds") / F.lit(60000)).cast("int").alias("minutes")
+    )
+    return (
+        catalog.join(sold, "track_id", "left")
+        .groupBy("minutes")
+        .agg(
+            F.count(F.lit(1)).alias("tracks"),
+            F.count("lines").alias("tracks_sold"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(money_sum("revenue"), F.lit(0).cast(MONEY)).alias("revenue"),
+        )
+        .orderBy(F.asc("minutes"))
+    )
+
+
+def album_purchases(store: Store) -> DataFrame:
+    """Whole albums or single tracks: invoices whose bought tracks are exactly
+    all tracks of one album ('whole album') against all other invoices with
+    lines ('individual tracks'), with each type's share of those invoices.
+
+    An invoice counts when at least one of its lines has a track row; its
+    tracks are the distinct track ids of such lines.  It is a whole-album
+    purchase when every one of those track rows names the same album and the
+    invoice holds as many distinct tracks as that album has in the catalog.
+
+    Distinct tracks per invoice are counted with a two-step aggregation
+    (per invoice and track, then per invoice), so an invoice with a huge
+    number of lines is deduplicated across many tasks.  Invoices are then
+    counted per (album, track count) before they meet the album sizes, so
+    the join is catalog-sized and a best-selling album costs one partial row
+    per task.  Columns: purchase_type, invoices, share.
+    """
+    bought = (
+        store.invoice_line.where(F.col("track_id").isNotNull())
+        .select("invoice_id", "track_id")
+        .join(store.track.select("track_id", "album_id"), "track_id")
+    )
+    per_invoice = bought.groupBy("invoice_id").agg(
+        F.count_distinct("track_id").alias("tracks"),
+        F.min("album_id").alias("first_album"),
+        F.max("album_id").alias("last_album"),
+        F.count_if(F.col("album_id").isNull()).alias("no_album"),
+    )
+    single = (F.col("first_album") == F.col("last_album")) & (F.col("no_album") == 0)
+    candidates = per_invoice.groupBy(
+        F.when(single, F.col("first_album")).alias("album_id"), "tracks"
+    ).agg(F.count(F.lit(1)).alias("invoices"))
+    sizes = (
+        store.track.where(F.col("album_id").isNotNull() & F.col("track_id").isNotNull())
+        .groupBy("album_id")
+        .agg(F.count_distinct("track_id").alias("album_tracks"))
+    )
+    whole = F.col("album_id").isNotNull() & (F.col("tracks") == F.col("album_tracks"))
+    typed = (
+        candidates.join(sizes, "album_id", "left")
+        .groupBy(F.when(whole, F.lit("whole album")).otherwise(F.lit("individual tracks")).alias("purchase_type"))
+        .agg(F.sum("invoices").cast("bigint").alias("invoices"))
+    )
+    return with_share(typed, "invoices", "share", scale=1).orderBy("purchase_type")

@@ -66,6 +66,8 @@ def test_hot_track_joins_are_split(spark, skewed, name):
         "purchase_intervals",
         "track_sales",
         "orphan_references",
+        "album_purchases",
+        "track_length_sales",
     ],
 )
 def test_answers_stay_exact_under_skew(spark, skewed, name):
