@@ -237,6 +237,10 @@ def album_purchases(spark: SparkSession, path: str) -> DataFrame:
     return trends.album_purchases(load_store(spark, path))
 
 
+def artist_reach(spark: SparkSession, path: str) -> DataFrame:
+    return trends.artist_reach(load_store(spark, path))
+
+
 def track_sales(spark: SparkSession, path: str) -> DataFrame:
     return trends.track_sales(load_store(spark, path))
 

@@ -355,3 +355,41 @@ def album_purchases(store: Store) -> DataFrame:
         .agg(F.sum("invoices").cast("bigint").alias("invoices"))
     )
     return with_share(typed, "invoices", "share", scale=1).orderBy("purchase_type")
+
+
+def artist_reach(store: Store) -> DataFrame:
+    """How widely each artist sells: per artist with sold lines, the distinct
+    buyers and billing countries reached, units and line revenue.
+
+    Over lines whose invoice, track, album and artist rows exist; NULL
+    customer ids and countries are not counted as buyers or countries.  The
+    figures are taken per artist id, and each artist row gets its id's
+    figures.  Lines are first reduced to one row per (track, customer,
+    billing country) with a partial step per task, so the catalog joins see
+    far fewer rows than the line fact and a best-selling track stays cheap;
+    the two distinct counts then run on that reduced frame.  Columns:
+    artist_id, artist_name, buyers, countries, units, revenue.
+    """
+    lines = store.invoice_line.join(
+        store.invoice.select("invoice_id", "customer_id", "billing_country"), "invoice_id"
+    )
+    reduced = _per_track(lines, "customer_id", "billing_country")
+    tracks = store.track.select("track_id", "album_id")
+    albums = store.album.select("album_id", "artist_id")
+    artists = store.artist.select("artist_id", F.col("name").alias("artist_name"))
+    per_artist = (
+        reduced.join(tracks, "track_id")
+        .join(albums, "album_id")
+        .groupBy("artist_id")
+        .agg(
+            F.count_distinct("customer_id").alias("buyers"),
+            F.count_distinct("billing_country").alias("countries"),
+            F.sum("units").cast("bigint").alias("units"),
+            money_sum("revenue").alias("revenue"),
+        )
+    )
+    return (
+        per_artist.join(artists, "artist_id")
+        .select("artist_id", "artist_name", "buyers", "countries", "units", "revenue")
+        .orderBy(F.desc_nulls_last("revenue"), F.asc("artist_id"))
+    )

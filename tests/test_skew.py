@@ -68,6 +68,7 @@ def test_hot_track_joins_are_split(spark, skewed, name):
         "orphan_references",
         "album_purchases",
         "track_length_sales",
+        "artist_reach",
     ],
 )
 def test_answers_stay_exact_under_skew(spark, skewed, name):
