@@ -149,6 +149,10 @@ def purchase_intervals(spark: SparkSession, path: str) -> DataFrame:
     return customers.purchase_intervals(load_store(spark, path))
 
 
+def first_purchase_genres(spark: SparkSession, path: str) -> DataFrame:
+    return customers.first_purchase_genres(load_store(spark, path))
+
+
 def manager_rollup(spark: SparkSession, path: str) -> DataFrame:
     return customers.manager_rollup(load_store(spark, path))
 

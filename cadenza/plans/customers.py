@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import DateLike, as_of_date, days_since
-from cadenza.functions.money import MONEY, line_revenue, money_sum
+from cadenza.functions.money import MONEY, line_revenue, money_sum, percent
 from cadenza.operators.ranking import bounded, lookup, top_per_group
 from cadenza.plans.common import (
     customer_invoice_summary,
@@ -492,3 +492,44 @@ def purchase_intervals(store: Store) -> DataFrame:
             "longest_gap_days",
         )
     )
+
+
+def first_purchase_genres(store: Store) -> DataFrame:
+    """Which genres bring customers who come back: per genre on customers'
+    first dated invoice, the customers acquired, how many of them returned
+    (more than one distinct dated invoice) and that share in percent.
+
+    A customer's first invoice is the earliest dated invoice with a customer
+    and invoice id, ties to the lower invoice id; its genres are those of its
+    lines whose track and genre rows exist.  The first invoice is picked with
+    a per-customer rank that Spark cuts to one row per task before the
+    shuffle, and returning customers come from a two-step distinct count, so
+    a customer with a huge share of all invoices stays cheap.  Columns:
+    genre_id, genre_name, new_customers, returning_customers,
+    returning_percent.
+    """
+    dated = store.invoice.where(
+        F.col("customer_id").isNotNull() & F.col("invoice_id").isNotNull() & F.col("invoice_date").isNotNull()
+    ).select("invoice_id", "customer_id", "invoice_date")
+    first = top_per_group(dated, ["customer_id"], [F.asc("invoice_date"), F.asc("invoice_id")], n=1)
+    returning = dated.groupBy("customer_id").agg(
+        (F.count_distinct("invoice_id") > F.lit(1)).alias("came_back")
+    )
+    genres = (
+        store.invoice_line.select("invoice_id", "track_id")
+        .join(first.select("invoice_id", "customer_id"), "invoice_id")
+        .join(track_genres(store).select("track_id", "genre_id", "genre_name"), "track_id")
+        .select("customer_id", "genre_id", "genre_name")
+        .distinct()
+    )
+    per_genre = (
+        genres.join(returning, "customer_id")
+        .groupBy("genre_id", "genre_name")
+        .agg(
+            F.count(F.lit(1)).alias("new_customers"),
+            F.count_if(F.col("came_back")).alias("returning_customers"),
+        )
+    )
+    return per_genre.withColumn(
+        "returning_percent", percent(F.col("returning_customers"), F.col("new_customers"))
+    ).orderBy(F.desc("new_customers"), F.asc("genre_id"))

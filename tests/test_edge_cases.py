@@ -172,3 +172,15 @@ def test_reporting_chain_survives_a_cycle(spark):
     # Employee 1 supports customers 1-4 (8 invoices) and heads everyone below.
     assert rollup[1] == (3, 8, 8)
     assert rollup[3] == (1, 0, 0)
+
+
+def test_first_purchase_genres_follow_each_first_invoice(store):
+    got = rows(customers.first_purchase_genres(store))
+    # First invoices: 1 (Rock, Jazz; customer 1 returns), 4 (Rock; customer 2
+    # never returns), 5 (Rock, Jazz, Folk; customer 3 returns) and 7, which
+    # has no lines, so customer 4 adds no genre.
+    assert got == [
+        (1, "Rock", 3, 2, pytest.approx(200 / 3)),
+        (2, "Jazz", 2, 2, pytest.approx(100.0)),
+        (3, "Folk", 1, 1, pytest.approx(100.0)),
+    ]

@@ -69,6 +69,7 @@ def test_hot_track_joins_are_split(spark, skewed, name):
         "album_purchases",
         "track_length_sales",
         "artist_reach",
+        "first_purchase_genres",
     ],
 )
 def test_answers_stay_exact_under_skew(spark, skewed, name):
