@@ -518,7 +518,7 @@ def first_purchase_genres(store: Store) -> DataFrame:
     genres = (
         store.invoice_line.select("invoice_id", "track_id")
         .join(first.select("invoice_id", "customer_id"), "invoice_id")
-        .join(track_genres(store).select("track_id", "genre_id", "genre_name"), "track_id")
+        .join(lookup(track_genres(store).select("track_id", "genre_id", "genre_name")), "track_id")
         .select("customer_id", "genre_id", "genre_name")
         .distinct()
     )
