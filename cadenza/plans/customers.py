@@ -22,6 +22,7 @@ from cadenza.plans.common import (
     invoice_line_summary,
     track_genres,
 )
+from cadenza.session import shared_dir
 from cadenza.sources.store import Store
 
 
@@ -352,8 +353,12 @@ def reporting_chain(store: Store) -> DataFrame:
 
     Built one reporting level per pass; the staff table has a small fixed
     size, so the pairs are at most its square and the loop ends after at
-    most one pass per employee, even if the data holds a cycle.
+    most one pass per employee, even if the data holds a cycle.  Each pass's
+    new pairs and the pairs so far are checkpointed to the shared folder, so
+    a pass starts from stored rows: the plan stays the same size however deep
+    the hierarchy, and a lost executor does not replay earlier passes.
     """
+    shared_dir(store.spark)
     staff = store.employee.select("employee_id", "reports_to")
     edges = bounded(
         staff.where(F.col("reports_to").isNotNull()).select(
@@ -366,10 +371,10 @@ def reporting_chain(store: Store) -> DataFrame:
         step = frontier.join(edges, frontier["manager_id"] == edges["_child"]).select(
             F.col("_parent").alias("manager_id"), "employee_id"
         )
-        fresh = step.join(pairs, ["manager_id", "employee_id"], "left_anti").distinct()
+        fresh = step.join(pairs, ["manager_id", "employee_id"], "left_anti").distinct().checkpoint(eager=True)
         if fresh.isEmpty():
             break
-        pairs = pairs.unionByName(fresh)
+        pairs = pairs.unionByName(fresh).checkpoint(eager=True)
         frontier = fresh
     return pairs
 
