@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.money import line_revenue
-from cadenza.operators.ranking import bounded
 from cadenza.sources.store import Store
 
 
 def genre_names(store: Store) -> DataFrame:
-    """(genre_id, genre_name); the genre table has a small fixed size."""
-    return bounded(
-        store.genre.select(F.col("genre_id"), F.col("name").alias("genre_name"))
-    )
+    """(genre_id, genre_name).  No broadcast hint: Spark broadcasts the genre
+    table only when its measured size is under the broadcast threshold and
+    joins it by shuffle otherwise."""
+    return store.genre.select(F.col("genre_id"), F.col("name").alias("genre_name"))
 
 
 def track_genres(store: Store) -> DataFrame:

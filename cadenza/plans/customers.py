@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import DateLike, as_of_date, days_since
 from cadenza.functions.money import MONEY, line_revenue, money_sum, percent
-from cadenza.operators.ranking import bounded, lookup, top_per_group
+from cadenza.operators.ranking import lookup, top_per_group
 from cadenza.plans.common import (
     customer_invoice_summary,
     genre_names,
@@ -335,7 +335,7 @@ def rep_sales(store: Store) -> DataFrame:
             money_sum("spend").alias("total_spend"),
         )
     )
-    staff = bounded(store.employee.select("employee_id", "first_name", "last_name"))
+    staff = store.employee.select("employee_id", "first_name", "last_name")
     return per_rep.join(staff, "employee_id", "left").select(
         "employee_id",
         "first_name",
@@ -351,19 +351,17 @@ def reporting_chain(store: Store) -> DataFrame:
     """(manager_id, employee_id) for every employee and each of its managers up
     the reports_to chain, the employee itself included.
 
-    Built one reporting level per pass; the staff table has a small fixed
-    size, so the pairs are at most its square and the loop ends after at
-    most one pass per employee, even if the data holds a cycle.  Each pass's
+    Built one reporting level per pass: the pairs are at most the square of
+    the staff count, and the loop ends after at most one pass per employee,
+    even if the data holds a cycle.  Each pass's
     new pairs and the pairs so far are checkpointed to the shared folder, so
     a pass starts from stored rows: the plan stays the same size however deep
     the hierarchy, and a lost executor does not replay earlier passes.
     """
     shared_dir(store.spark)
     staff = store.employee.select("employee_id", "reports_to")
-    edges = bounded(
-        staff.where(F.col("reports_to").isNotNull()).select(
-            F.col("employee_id").alias("_child"), F.col("reports_to").alias("_parent")
-        )
+    edges = staff.where(F.col("reports_to").isNotNull()).select(
+        F.col("employee_id").alias("_child"), F.col("reports_to").alias("_parent")
     )
     pairs = staff.select(F.col("employee_id").alias("manager_id"), "employee_id")
     frontier = pairs
@@ -401,7 +399,7 @@ def manager_rollup(store: Store) -> DataFrame:
         .groupBy("employee_id")
         .agg(F.sum("invoices").alias("direct_invoices"), F.sum("spend").alias("direct_spend"))
     )
-    chain = bounded(reporting_chain(store))
+    chain = reporting_chain(store)
     team = (
         chain.join(per_rep, "employee_id", "left")
         .groupBy("manager_id")
