@@ -69,3 +69,35 @@ def test_frequent_sets_on_real_data_are_consistent(spark, data_dir):
         for size in range(1, len(items)):
             for sub in itertools.combinations(items, size):
                 assert sets[sub] >= count
+
+
+def test_sets_and_rules_on_odd_data_match_enumeration(spark, data_dir):
+    from cadenza import jobs
+    from tests.oracle import run_duckdb
+
+    folder = data_dir / "odd"
+    rows, _ = run_duckdb(
+        "select li.invoice_id, list(distinct g.genre_id) from invoice_line li "
+        "join track t on t.track_id = li.track_id join genre g on g.genre_id = t.genre_id "
+        "group by li.invoice_id",
+        folder,
+    )
+    expected, n = brute_force([frozenset(genres) for _, genres in rows], 0.01)
+    got = {tuple(r[0]): (r[1], r[2]) for r in jobs.frequent_genre_sets(spark, str(folder)).collect()}
+    assert set(got) == set(expected)
+    for items, count in expected.items():
+        assert got[items] == (count, pytest.approx(count / n))
+
+    rules = {}
+    for items, count in expected.items():
+        for c in items if len(items) > 1 else ():
+            ante = tuple(x for x in items if x != c)
+            confidence = count / expected[ante]
+            if confidence >= 0.3:
+                rules[(ante, c)] = (confidence, confidence / (expected[(c,)] / n))
+    got_rules = {
+        (tuple(r[0]), r[1]): (r[2], r[3]) for r in jobs.genre_association_rules(spark, str(folder)).collect()
+    }
+    assert set(got_rules) == set(rules)
+    for key, (conf, lift) in rules.items():
+        assert got_rules[key] == (pytest.approx(conf), pytest.approx(lift))
