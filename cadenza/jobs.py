@@ -153,6 +153,10 @@ def first_purchase_genres(spark: SparkSession, path: str) -> DataFrame:
     return customers.first_purchase_genres(load_store(spark, path))
 
 
+def new_vs_returning_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return retention.new_vs_returning_revenue(load_store(spark, path))
+
+
 def manager_rollup(spark: SparkSession, path: str) -> DataFrame:
     return customers.manager_rollup(load_store(spark, path))
 

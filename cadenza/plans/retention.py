@@ -18,7 +18,7 @@ customers is joined to another list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import DateLike, days_since, in_window, month_label, months_before
@@ -283,3 +283,38 @@ def new_customers_by_month(store: Store) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("new_customers"), F.sum("first_spend").cast(MONEY).alias("first_spend"))
         .orderBy(F.asc("month"))
     )
+
+
+def new_vs_returning_revenue(store: Store) -> DataFrame:
+    """Per invoice month: customers in their first buying month and their
+    spend, against returning customers (first bought in an earlier month)
+    and theirs, with the returning customers' percentage of the month's
+    spend (NULL when the month's spend is 0 or unknown).
+
+    Over dated invoices with a customer id.  Invoices are summed per
+    (customer, month) first, with a partial step per task; each customer's
+    first month then comes from a window over its own months, which holds at
+    most one row per calendar month however many invoices the customer has.
+    Columns: month, new_customers, new_spend, returning_customers,
+    returning_spend, returning_percent.
+    """
+    per_month = (
+        store.invoice.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+        .groupBy("customer_id", month_label("invoice_date").alias("month"))
+        .agg(F.sum("total").alias("spend"))
+    )
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    is_new = F.col("month") == F.col("first_month")
+    returning_spend = F.sum(F.when(~is_new, F.col("spend")))
+    return (
+        per_month.withColumn("first_month", first_month)
+        .groupBy("month")
+        .agg(
+            F.count_if(is_new).alias("new_customers"),
+            F.sum(F.when(is_new, F.col("spend"))).cast(MONEY).alias("new_spend"),
+            F.count_if(~is_new).alias("returning_customers"),
+            returning_spend.cast(MONEY).alias("returning_spend"),
+            percent(F.coalesce(returning_spend, F.lit(0)), F.sum("spend")).alias("returning_percent"),
+        )
+        .orderBy(F.asc("month"))
+    )

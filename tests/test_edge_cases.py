@@ -184,3 +184,18 @@ def test_first_purchase_genres_follow_each_first_invoice(store):
         (2, "Jazz", 2, 2, pytest.approx(100.0)),
         (3, "Folk", 1, 1, pytest.approx(100.0)),
     ]
+
+
+def test_new_vs_returning_revenue_splits_each_month(store):
+    got = rows(retention.new_vs_returning_revenue(store))
+    # Customers first buy in 2017-01 (1), 2017-02 (3), 2020-03 (4) and
+    # 2020-11 (2); in 2020-11 customer 3 returns alongside customer 2.
+    assert got == [
+        ("2017-01", 1, D("4.00"), 0, None, 0.0),
+        ("2017-02", 1, D("4.00"), 0, None, 0.0),
+        ("2020-02", 0, None, 1, D("3.00"), 100.0),
+        ("2020-03", 1, D("1.00"), 0, None, 0.0),
+        ("2020-07", 0, None, 1, D("2.00"), 100.0),
+        ("2020-11", 1, D("5.00"), 1, D("2.00"), pytest.approx(200 / 7)),
+        ("2020-12", 0, None, 1, D("1.00"), 100.0),
+    ]

@@ -70,6 +70,7 @@ def test_hot_track_joins_are_split(spark, skewed, name):
         "track_length_sales",
         "artist_reach",
         "first_purchase_genres",
+        "new_vs_returning_revenue",
     ],
 )
 def test_answers_stay_exact_under_skew(spark, skewed, name):
