@@ -43,6 +43,11 @@ def test_rank_filter_limits_rows_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_first_invoice_rank_limits_rows_before_the_shuffle(spark, data_dir):
+    plan = plan_of(jobs.first_purchase_genres(spark, str(data_dir / "sf0.001")))
+    assert "WindowGroupLimit" in plan
+
+
 def test_results_do_not_depend_on_partition_count(spark, data_dir):
     path = str(data_dir / "sf0.01")
     before = spark.conf.get("spark.sql.shuffle.partitions")
