@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import month_label
 from cadenza.functions.money import MONEY, exact_mean, line_revenue, money_sum, percent
-from cadenza.operators.ranking import top_k
+from cadenza.operators.ranking import lookup, top_k
 from cadenza.operators.shares import with_share
 from cadenza.plans.common import genre_names, invoice_line_summary, track_genres, track_line_summary
 from cadenza.sources.store import Store
@@ -364,30 +364,33 @@ def artist_reach(store: Store) -> DataFrame:
     Over lines whose invoice, track, album and artist rows exist; NULL
     customer ids and countries are not counted as buyers or countries.  The
     figures are taken per artist id, and each artist row gets its id's
-    figures.  Lines are first reduced to one row per (track, customer,
-    billing country) with a partial step per task, so the catalog joins see
-    far fewer rows than the line fact and a best-selling track stays cheap;
-    the two distinct counts then run on that reduced frame.  Columns:
-    artist_id, artist_name, buyers, countries, units, revenue.
+    figures.  Each line finds its artist through a hash join against the
+    track dimension (adaptive execution splits a hot track's partition), and
+    lines are reduced to one row per (artist, customer, billing country) with
+    a partial step per task before the two distinct counts run, so those
+    counts see far fewer rows than the line fact.  Columns: artist_id,
+    artist_name, buyers, countries, units, revenue.
     """
     lines = store.invoice_line.join(
         store.invoice.select("invoice_id", "customer_id", "billing_country"), "invoice_id"
     )
-    reduced = _per_track(lines, "customer_id", "billing_country")
-    tracks = store.track.select("track_id", "album_id")
-    albums = store.album.select("album_id", "artist_id")
-    artists = store.artist.select("artist_id", F.col("name").alias("artist_name"))
-    per_artist = (
-        reduced.join(tracks, "track_id")
-        .join(albums, "album_id")
-        .groupBy("artist_id")
-        .agg(
-            F.count_distinct("customer_id").alias("buyers"),
-            F.count_distinct("billing_country").alias("countries"),
-            F.sum("units").cast("bigint").alias("units"),
-            money_sum("revenue").alias("revenue"),
-        )
+    track_artist = (
+        store.track.select("track_id", "album_id")
+        .join(store.album.select("album_id", "artist_id"), "album_id")
+        .select("track_id", "artist_id")
     )
+    reduced = (
+        lines.join(lookup(track_artist), "track_id")
+        .groupBy("artist_id", "customer_id", "billing_country")
+        .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
+    )
+    per_artist = reduced.groupBy("artist_id").agg(
+        F.count_distinct("customer_id").alias("buyers"),
+        F.count_distinct("billing_country").alias("countries"),
+        F.sum("units").cast("bigint").alias("units"),
+        money_sum("revenue").alias("revenue"),
+    )
+    artists = store.artist.select("artist_id", F.col("name").alias("artist_name"))
     return (
         per_artist.join(artists, "artist_id")
         .select("artist_id", "artist_name", "buyers", "countries", "units", "revenue")
