@@ -157,6 +157,10 @@ def new_vs_returning_revenue(spark: SparkSession, path: str) -> DataFrame:
     return retention.new_vs_returning_revenue(load_store(spark, path))
 
 
+def rep_retention(spark: SparkSession, path: str) -> DataFrame:
+    return retention.rep_retention(load_store(spark, path), as_of=report_as_of(spark))
+
+
 def manager_rollup(spark: SparkSession, path: str) -> DataFrame:
     return customers.manager_rollup(load_store(spark, path))
 

@@ -318,3 +318,43 @@ def new_vs_returning_revenue(store: Store) -> DataFrame:
         )
         .orderBy(F.asc("month"))
     )
+
+
+def rep_retention(store: Store, as_of: DateLike = None, months: int = 12) -> DataFrame:
+    """Per support rep: the buying customers it supports, how many of them
+    have an invoice on or after the cutoff ``months`` before ``as_of``
+    (active buyers), and that share in percent.
+
+    Buyers are shoppers with at least one invoice, attributed to their
+    support_rep_id; a rep needs an employee row.  The per-customer invoice
+    summary (one row per customer) meets the shopper rows, so the work after
+    the first aggregation is customer-sized however many invoices there are.
+    Columns: employee_id, first_name, last_name, buyers, active_buyers,
+    retention_percent.
+    """
+    cutoff = months_before(as_of, months)
+    summary = customer_invoice_summary(store).select("customer_id", "last_purchase")
+    supported = store.shopper.where(F.col("support_rep_id").isNotNull()).select(
+        "customer_id", F.col("support_rep_id").alias("employee_id")
+    )
+    per_rep = (
+        supported.join(summary, "customer_id")
+        .groupBy("employee_id")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.count_if(F.col("last_purchase") >= cutoff).alias("active_buyers"),
+        )
+    )
+    staff = store.employee.select("employee_id", "first_name", "last_name")
+    return (
+        per_rep.join(staff, "employee_id")
+        .select(
+            "employee_id",
+            "first_name",
+            "last_name",
+            "buyers",
+            "active_buyers",
+            percent(F.col("active_buyers"), F.col("buyers")).alias("retention_percent"),
+        )
+        .orderBy("employee_id")
+    )

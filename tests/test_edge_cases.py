@@ -199,3 +199,10 @@ def test_new_vs_returning_revenue_splits_each_month(store):
         ("2020-11", 1, D("5.00"), 1, D("2.00"), pytest.approx(200 / 7)),
         ("2020-12", 0, None, 1, D("1.00"), 100.0),
     ]
+
+
+def test_rep_retention_counts_buyers_active_since_the_cutoff(store):
+    got = rows(retention.rep_retention(store, as_of=AS_OF, months=5))
+    # Cutoff 2020-07-31: customer 4 last bought on 2020-07-04; customer 5
+    # never bought and has no rep; employee 2 supports nobody.
+    assert got == [(1, "E", "One", 4, 3, 75.0)]
