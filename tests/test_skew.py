@@ -71,6 +71,7 @@ def test_hot_track_joins_are_split(spark, skewed, name):
         "artist_reach",
         "first_purchase_genres",
         "new_vs_returning_revenue",
+        "rep_retention",
     ],
 )
 def test_answers_stay_exact_under_skew(spark, skewed, name):
