@@ -33,6 +33,11 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<billing_country:string,total:decimal(10,2)>" in plan
 
 
+def test_weekday_sales_read_only_date_and_total(spark, data_dir):
+    plan = plan_of(jobs.sales_by_weekday(spark, str(data_dir / "sf0.001")))
+    assert "ReadSchema: struct<invoice_date:timestamp_ntz,total:decimal(10,2)>" in plan
+
+
 def test_date_window_reaches_the_scan(spark, data_dir):
     plan = plan_of(jobs.churn_rate(spark, str(data_dir / "sf0.001")))
     assert "GreaterThanOrEqual(invoice_date" in plan
