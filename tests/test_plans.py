@@ -53,6 +53,12 @@ def test_first_invoice_rank_limits_rows_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_affinity_shuffles_basket_items_once_for_both_sides(spark, data_dir):
+    df = jobs.product_affinity(spark, str(data_dir / "sf0.001"))
+    df.collect()
+    assert "ReusedExchange" in plan_of(df)
+
+
 def test_results_do_not_depend_on_partition_count(spark, data_dir):
     path = str(data_dir / "sf0.01")
     before = spark.conf.get("spark.sql.shuffle.partitions")
