@@ -72,6 +72,7 @@ def test_hot_track_joins_are_split(spark, skewed, name):
         "first_purchase_genres",
         "new_vs_returning_revenue",
         "rep_retention",
+        "sales_by_weekday",
     ],
 )
 def test_answers_stay_exact_under_skew(spark, skewed, name):
