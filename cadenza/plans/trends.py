@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import month_label
 from cadenza.functions.money import MONEY, exact_mean, line_revenue, money_sum, percent
-from cadenza.operators.ranking import lookup, top_k
+from cadenza.operators.ranking import top_k
 from cadenza.operators.shares import with_share
 from cadenza.plans.common import genre_names, invoice_line_summary, track_genres, track_line_summary
 from cadenza.sources.store import Store
@@ -364,8 +364,9 @@ def artist_reach(store: Store) -> DataFrame:
     Over lines whose invoice, track, album and artist rows exist; NULL
     customer ids and countries are not counted as buyers or countries.  The
     figures are taken per artist id, and each artist row gets its id's
-    figures.  Each line finds its artist through a hash join against the
-    track dimension (adaptive execution splits a hot track's partition), and
+    figures.  Each line finds its artist by joining the track dimension,
+    which Spark broadcasts when it measures small and otherwise sort-merge
+    joins, splitting a hot track's partition under adaptive execution; and
     lines are reduced to one row per (artist, customer, billing country) with
     a partial step per task before the two distinct counts run, so those
     counts see far fewer rows than the line fact.  Columns: artist_id,
@@ -380,7 +381,7 @@ def artist_reach(store: Store) -> DataFrame:
         .select("track_id", "artist_id")
     )
     reduced = (
-        lines.join(lookup(track_artist), "track_id")
+        lines.join(track_artist, "track_id")
         .groupBy("artist_id", "customer_id", "billing_country")
         .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
     )
