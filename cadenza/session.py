@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the analyses: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and splits skewed join
@@ -97,6 +97,18 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/cadenza/{purpose}-{uuid.uuid4().hex}"
 
 
+def save_shared(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, computed once and kept as Parquet under :func:`shared_dir`.
+
+    Later steps read it with column pruning and pushed-down filters, and a
+    lost executor costs only a new read.
+    """
+    spark = df.sparkSession
+    folder = fresh_dir(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 __all__ = [
     "MAX_SHUFFLE_PARTITIONS",
     "PARTITION_BYTES",
@@ -104,6 +116,7 @@ __all__ = [
     "build_session",
     "cluster_conf",
     "fresh_dir",
+    "save_shared",
     "shared_dir",
 ]
 
