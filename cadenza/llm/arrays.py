@@ -42,6 +42,12 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
+def gather(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+    """All rows of a task as one table; None if there are none."""
+    found = [batch for batch in batches if batch.num_rows]
+    return pa.Table.from_batches(found) if found else None
+
+
 def words(
     data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, decontamination, language_id, simhash_dedup, substring_dedup, suffix_dedup
+from cadenza.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    page_text,
+    sharding,
+    simhash_dedup,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
+
+SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -34,6 +47,31 @@ def languages(spark: SparkSession, path: str) -> DataFrame:
     return found.select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_spans")
 
 
+def shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shard of each document among 256, by its id."""
+    docs = _table(spark, path, "documents").select("doc_id", "text")
+    return sharding.assign_shards(docs, SHARDS, "doc_id", "text").select("doc_id", "slot", "shard")
+
+
+def article_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract_text(_table(spark, path, "pages"))
+
+
+def similar_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Links and groups among the vectors of each label."""
+    return embedding_dedup.near_duplicates(_table(spark, path, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
+    """A toxicity score for each document, learned without the held-out fifth."""
+    docs, labels = _table(spark, path, "documents"), _table(spark, path, "labels")
+    learned = ~language_id.held_out()
+    model = toxicity.train(docs.where(learned), labels.where(learned))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", language_id.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def similar_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in two bits at most."""
     found = simhash_dedup.near_duplicates(_table(spark, path, "documents"))

@@ -144,8 +144,8 @@ def _settle(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     """Repeated fragments, and with their anchor those to compare by text."""
 
     def run(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        table = arrays.gather(batches)
+        if table is None:
             return
         alone = np.asarray(table.column("anchor").is_null())
         anchor = np.asarray(table.column("anchor").fill_null(0))
@@ -237,8 +237,8 @@ def compare(opened: DataFrame, match: Callable[..., np.ndarray], shard_bytes: in
     """
 
     def run(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        table = arrays.gather(batches)
+        if table is None:
             return
         table = table.take(pa.array(np.lexsort([np.asarray(table.column(c)) for c in ("start", "_tag", "_doc", "anchor")])))
         anchor = np.asarray(table.column("anchor"))

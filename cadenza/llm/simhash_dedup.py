@@ -156,7 +156,9 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
                 )
 
     def match(batches):
-        table = pa.Table.from_batches(list(batches))
+        table = arrays.gather(batches)
+        if table is None:
+            return
         leaves = np.asarray(table.column("leaf"))
         prints = np.asarray(table.column("fingerprint")).view(np.uint64)
         home = np.asarray(table.column("home"))
