@@ -33,7 +33,7 @@ _BYTE_OF[[ord(x) for x in BYTE_LETTERS]] = range(256)
 LATIN_END = 0x250
 SPACE, LETTER, NUMBER, OTHER = range(4)
 _KIND = np.array([
-    SPACE if chr(c).isspace() else {"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], OTHER)
+    SPACE if c in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0) else {"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], OTHER)
     for c in range(LATIN_END)
 ])
 
