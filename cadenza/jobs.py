@@ -2,14 +2,16 @@
 
 Each loads the store from ``path`` (a folder of ``<table>.parquet`` data sets)
 and runs one analysis with its documented default parameters, returning the
-lazy result.  Reports that depend on "today" use a pinned reporting date so a
-rerun reproduces the same numbers: :data:`REPORT_AS_OF` unless the session
-setting ``cadenza.as_of`` names another date.
+lazy result.  Reports that depend on "today" use the current date unless a
+reporting date is set (:func:`report_as_of`), so a rerun can reproduce them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,426 +31,175 @@ from cadenza.plans import (
 from cadenza.plans.batch import analysis_batch as run_batch
 from cadenza.session import fresh_dir
 from cadenza.streaming import running_totals
-from cadenza.sources.store import load_store
+from cadenza.sources.store import Store, load_store
 
-# Reporting date of the scheduled reports: the first day after the store's
-# recorded history (2016-2021) closes.
-REPORT_AS_OF = dt.date(2022, 1, 1)
+Job = Callable[[SparkSession, str], DataFrame]
 
 
-def report_as_of(spark: SparkSession) -> dt.date:
-    """The reporting date: the ``cadenza.as_of`` setting, else :data:`REPORT_AS_OF`."""
-    configured = spark.conf.get("cadenza.as_of", None)
-    return dt.date.fromisoformat(configured) if configured else REPORT_AS_OF
+def report_as_of(spark: SparkSession) -> dt.date | None:
+    """The reporting date: the session setting ``cadenza.as_of``, else the
+    environment variable CADENZA_AS_OF, else None for today."""
+    configured = spark.conf.get("cadenza.as_of", None) or os.environ.get("CADENZA_AS_OF")
+    return dt.date.fromisoformat(configured) if configured else None
 
 
-# Product and genre sales.
-
-
-def top_tracks(spark: SparkSession, path: str) -> DataFrame:
-    return sales.top_tracks(load_store(spark, path))
-
-
-def genre_share(spark: SparkSession, path: str) -> DataFrame:
-    return sales.genre_share(load_store(spark, path))
-
+def work_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its progress: below the session setting
+    ``cadenza.work_dir``, so that a rerun resumes, else in a new folder."""
+    configured = spark.conf.get("cadenza.work_dir", None)
+    return f"{configured.rstrip('/')}/{name}" if configured else fresh_dir(spark, name)
 
-def genre_share_top_artist(spark: SparkSession, path: str) -> DataFrame:
-    return sales.genre_share_top_artist(load_store(spark, path))
 
+def _job(analysis: Callable[[Store], DataFrame]) -> Job:
+    @wraps(analysis)
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return analysis(load_store(spark, path))
 
-def genre_rank(spark: SparkSession, path: str) -> DataFrame:
-    return sales.genre_rank(load_store(spark, path))
+    return run
 
 
-def recommend_albums(spark: SparkSession, path: str) -> DataFrame:
-    return sales.recommend_albums(load_store(spark, path))
+def _dated_job(analysis: Callable[..., DataFrame]) -> Job:
+    @wraps(analysis)
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return analysis(load_store(spark, path), as_of=report_as_of(spark))
 
+    return run
 
-def genre_sales_by_country(spark: SparkSession, path: str) -> DataFrame:
-    return sales.genre_sales_by_country(load_store(spark, path))
-
-
-def top_genre_by_country(spark: SparkSession, path: str) -> DataFrame:
-    return sales.top_genre_by_country(load_store(spark, path))
-
-
-def product_affinity(spark: SparkSession, path: str) -> DataFrame:
-    return sales.product_affinity(load_store(spark, path))
 
+# Product and genre sales.
+top_tracks = _job(sales.top_tracks)
+genre_share = _job(sales.genre_share)
+genre_share_top_artist = _job(sales.genre_share_top_artist)
+genre_rank = _job(sales.genre_rank)
+recommend_albums = _job(sales.recommend_albums)
+genre_sales_by_country = _job(sales.genre_sales_by_country)
+top_genre_by_country = _job(sales.top_genre_by_country)
+product_affinity = _job(sales.product_affinity)
 
 # Geography.
-
-def revenue_by_location(spark: SparkSession, path: str) -> DataFrame:
-    return geography.revenue_by_location(load_store(spark, path))
-
-
-def revenue_by_known_state(spark: SparkSession, path: str) -> DataFrame:
-    return geography.revenue_by_known_state(load_store(spark, path))
-
-
-def invoice_stats_by_country(spark: SparkSession, path: str) -> DataFrame:
-    return geography.invoice_stats_by_country(load_store(spark, path))
-
-
-def customer_value_by_country(spark: SparkSession, path: str) -> DataFrame:
-    return geography.customer_value_by_country(load_store(spark, path))
-
-
-def billed_abroad(spark: SparkSession, path: str) -> DataFrame:
-    return geography.billed_abroad(load_store(spark, path))
-
-
-def country_revenue_share(spark: SparkSession, path: str) -> DataFrame:
-    return geography.country_revenue_share(load_store(spark, path))
-
-
-def customer_demographics(spark: SparkSession, path: str) -> DataFrame:
-    return geography.customer_demographics(load_store(spark, path))
-
+revenue_by_location = _job(geography.revenue_by_location)
+revenue_by_known_state = _job(geography.revenue_by_known_state)
+invoice_stats_by_country = _job(geography.invoice_stats_by_country)
+customer_value_by_country = _job(geography.customer_value_by_country)
+billed_abroad = _job(geography.billed_abroad)
+country_revenue_share = _job(geography.country_revenue_share)
+customer_demographics = _job(geography.customer_demographics)
 
 # Customer behaviour and value.
-
-def customer_profile(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_profile(load_store(spark, path))
-
-
-def purchase_patterns(spark: SparkSession, path: str) -> DataFrame:
-    return customers.purchase_patterns(load_store(spark, path))
-
-
-def top_customers_by_country(spark: SparkSession, path: str) -> DataFrame:
-    return customers.top_customers_by_country(load_store(spark, path))
-
-
-def top_track_per_customer(spark: SparkSession, path: str) -> DataFrame:
-    return customers.top_track_per_customer(load_store(spark, path))
-
-
-def favorite_genre_per_customer(spark: SparkSession, path: str) -> DataFrame:
-    return customers.favorite_genre_per_customer(load_store(spark, path))
-
-
-def multi_genre_customers(spark: SparkSession, path: str) -> DataFrame:
-    return customers.multi_genre_customers(load_store(spark, path))
-
-
-def multi_genre_buyers(spark: SparkSession, path: str) -> DataFrame:
-    return customers.multi_genre_buyers(load_store(spark, path))
-
-
-def spending_by_date(spark: SparkSession, path: str) -> DataFrame:
-    return customers.spending_by_date(load_store(spark, path))
-
-
-def rep_sales(spark: SparkSession, path: str) -> DataFrame:
-    return customers.rep_sales(load_store(spark, path))
-
-
-def purchase_intervals(spark: SparkSession, path: str) -> DataFrame:
-    return customers.purchase_intervals(load_store(spark, path))
-
-
-def first_purchase_genres(spark: SparkSession, path: str) -> DataFrame:
-    return customers.first_purchase_genres(load_store(spark, path))
-
-
-def new_vs_returning_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return retention.new_vs_returning_revenue(load_store(spark, path))
-
-
-def rep_retention(spark: SparkSession, path: str) -> DataFrame:
-    return retention.rep_retention(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def manager_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return customers.manager_rollup(load_store(spark, path))
-
-
-def support_rep_activity(spark: SparkSession, path: str) -> DataFrame:
-    return customers.support_rep_activity(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def tenure_segments(spark: SparkSession, path: str) -> DataFrame:
-    return customers.tenure_segments(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_lifetime_value(load_store(spark, path), as_of=report_as_of(spark))
-
+customer_profile = _job(customers.customer_profile)
+purchase_patterns = _job(customers.purchase_patterns)
+top_customers_by_country = _job(customers.top_customers_by_country)
+top_track_per_customer = _job(customers.top_track_per_customer)
+favorite_genre_per_customer = _job(customers.favorite_genre_per_customer)
+multi_genre_customers = _job(customers.multi_genre_customers)
+multi_genre_buyers = _job(customers.multi_genre_buyers)
+spending_by_date = _job(customers.spending_by_date)
+rep_sales = _job(customers.rep_sales)
+purchase_intervals = _job(customers.purchase_intervals)
+first_purchase_genres = _job(customers.first_purchase_genres)
+new_vs_returning_revenue = _job(retention.new_vs_returning_revenue)
+rep_retention = _dated_job(retention.rep_retention)
+manager_rollup = _job(customers.manager_rollup)
+support_rep_activity = _dated_job(customers.support_rep_activity)
+tenure_segments = _dated_job(customers.tenure_segments)
+customer_lifetime_value = _dated_job(customers.customer_lifetime_value)
 
 # Churn, retention and risk.
-
-def churn_rate(spark: SparkSession, path: str) -> DataFrame:
-    return retention.churn_rate(load_store(spark, path))
-
-
-def churn_by_country(spark: SparkSession, path: str) -> DataFrame:
-    return retention.churn_by_country(load_store(spark, path))
-
-
-def churn_by_city(spark: SparkSession, path: str) -> DataFrame:
-    return retention.churn_by_city(load_store(spark, path))
-
-
-def churn_by_state(spark: SparkSession, path: str) -> DataFrame:
-    return retention.churn_by_state(load_store(spark, path))
-
-
-def cohort_churn_by_region(spark: SparkSession, path: str) -> DataFrame:
-    return retention.cohort_churn_by_region(load_store(spark, path))
-
-
-def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
-    return retention.cohort_retention(load_store(spark, path))
-
-
-def new_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return retention.new_customers_by_month(load_store(spark, path))
-
-
-def no_recent_purchase(spark: SparkSession, path: str) -> DataFrame:
-    return retention.no_recent_purchase(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def lapsed_customers(spark: SparkSession, path: str) -> DataFrame:
-    return retention.lapsed_customers(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def risk_profile(spark: SparkSession, path: str) -> DataFrame:
-    return retention.risk_profile(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def inactive_customers(spark: SparkSession, path: str) -> DataFrame:
-    return retention.inactive_customers(load_store(spark, path), as_of=report_as_of(spark))
-
+churn_rate = _job(retention.churn_rate)
+churn_by_country = _job(retention.churn_by_country)
+churn_by_city = _job(retention.churn_by_city)
+churn_by_state = _job(retention.churn_by_state)
+cohort_churn_by_region = _job(retention.cohort_churn_by_region)
+cohort_retention = _job(retention.cohort_retention)
+new_customers_by_month = _job(retention.new_customers_by_month)
+no_recent_purchase = _dated_job(retention.no_recent_purchase)
+lapsed_customers = _dated_job(retention.lapsed_customers)
+risk_profile = _dated_job(retention.risk_profile)
+inactive_customers = _dated_job(retention.inactive_customers)
 
 # Sales trends and catalog.
-
-def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return trends.monthly_revenue(load_store(spark, path))
-
-
-def genre_revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return trends.genre_revenue_by_month(load_store(spark, path))
-
-
-def genre_growth_by_year(spark: SparkSession, path: str) -> DataFrame:
-    return trends.genre_growth_by_year(load_store(spark, path))
-
-
-def sales_by_weekday(spark: SparkSession, path: str) -> DataFrame:
-    return trends.sales_by_weekday(load_store(spark, path))
-
-
-def track_length_sales(spark: SparkSession, path: str) -> DataFrame:
-    return trends.track_length_sales(load_store(spark, path))
-
-
-def album_purchases(spark: SparkSession, path: str) -> DataFrame:
-    return trends.album_purchases(load_store(spark, path))
-
-
-def artist_reach(spark: SparkSession, path: str) -> DataFrame:
-    return trends.artist_reach(load_store(spark, path))
-
-
-def track_sales(spark: SparkSession, path: str) -> DataFrame:
-    return trends.track_sales(load_store(spark, path))
-
-
-def top_artists(spark: SparkSession, path: str) -> DataFrame:
-    return trends.top_artists(load_store(spark, path))
-
-
-def top_albums(spark: SparkSession, path: str) -> DataFrame:
-    return trends.top_albums(load_store(spark, path))
-
-
-def genre_totals(spark: SparkSession, path: str) -> DataFrame:
-    return trends.genre_totals(load_store(spark, path))
-
-
-def catalog_by_genre(spark: SparkSession, path: str) -> DataFrame:
-    return trends.catalog_by_genre(load_store(spark, path))
-
-
-def unsold_tracks(spark: SparkSession, path: str) -> DataFrame:
-    return trends.unsold_tracks(load_store(spark, path))
-
-
-def price_point_sales(spark: SparkSession, path: str) -> DataFrame:
-    return trends.price_point_sales(load_store(spark, path))
-
-
-def basket_sizes(spark: SparkSession, path: str) -> DataFrame:
-    return trends.basket_sizes(load_store(spark, path))
-
-
-def refund_lines(spark: SparkSession, path: str) -> DataFrame:
-    return trends.refund_lines(load_store(spark, path))
-
+monthly_revenue = _job(trends.monthly_revenue)
+genre_revenue_by_month = _job(trends.genre_revenue_by_month)
+genre_growth_by_year = _job(trends.genre_growth_by_year)
+sales_by_weekday = _job(trends.sales_by_weekday)
+track_length_sales = _job(trends.track_length_sales)
+album_purchases = _job(trends.album_purchases)
+artist_reach = _job(trends.artist_reach)
+track_sales = _job(trends.track_sales)
+top_artists = _job(trends.top_artists)
+top_albums = _job(trends.top_albums)
+genre_totals = _job(trends.genre_totals)
+catalog_by_genre = _job(trends.catalog_by_genre)
+unsold_tracks = _job(trends.unsold_tracks)
+price_point_sales = _job(trends.price_point_sales)
+basket_sizes = _job(trends.basket_sizes)
+refund_lines = _job(trends.refund_lines)
 
 # Data quality.
-
-def invoice_total_check(spark: SparkSession, path: str) -> DataFrame:
-    return quality.invoice_total_check(load_store(spark, path))
-
-
-def orphan_references(spark: SparkSession, path: str) -> DataFrame:
-    return quality.orphan_references(load_store(spark, path))
-
-
-def duplicate_lines(spark: SparkSession, path: str) -> DataFrame:
-    return quality.duplicate_lines(load_store(spark, path))
-
+invoice_total_check = _job(quality.invoice_total_check)
+orphan_references = _job(quality.orphan_references)
+duplicate_lines = _job(quality.duplicate_lines)
 
 # Store loading and schema change.
-
-def store_load(spark: SparkSession, path: str) -> DataFrame:
-    return catalog.store_load(load_store(spark, path))
-
-
-def add_release_year(spark: SparkSession, path: str) -> DataFrame:
-    return catalog.add_release_year(load_store(spark, path))
-
+store_load = _job(catalog.store_load)
+add_release_year = _job(catalog.add_release_year)
 
 # Approximate answers and basket mining.
-
-def approx_buyers_by_country(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_buyers_by_country(load_store(spark, path))
-
-
-def approx_total_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_total_quantiles(load_store(spark, path))
-
-
-def approx_hot_tracks(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_hot_tracks(load_store(spark, path))
-
-
-def frequent_genre_sets(spark: SparkSession, path: str) -> DataFrame:
-    return mining.frequent_genre_sets(load_store(spark, path))
-
-
-def genre_association_rules(spark: SparkSession, path: str) -> DataFrame:
-    return mining.genre_association_rules(load_store(spark, path))
-
+approx_buyers_by_country = _job(approx.approx_buyers_by_country)
+approx_total_quantiles = _job(approx.approx_total_quantiles)
+approx_hot_tracks = _job(approx.approx_hot_tracks)
+frequent_genre_sets = _job(mining.frequent_genre_sets)
+genre_association_rules = _job(mining.genre_association_rules)
 
 # Learned models.
-
-def customer_segments(spark: SparkSession, path: str) -> DataFrame:
-    return models.customer_segments(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def churn_prediction(spark: SparkSession, path: str) -> DataFrame:
-    return models.churn_prediction(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def lifetime_value_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return models.lifetime_value_forecast(load_store(spark, path), as_of=report_as_of(spark))
-
-
-def album_recommendations(spark: SparkSession, path: str) -> DataFrame:
-    return models.album_recommendations(load_store(spark, path))
-
-
-# Streaming running totals: each call streams the table into a fresh folder
-# under the cluster's shared directory and returns the final totals.
+customer_segments = _dated_job(models.customer_segments)
+churn_prediction = _dated_job(models.churn_prediction)
+lifetime_value_forecast = _dated_job(models.lifetime_value_forecast)
+album_recommendations = _job(models.album_recommendations)
+# Streaming running totals: each call streams what is new in the table and
+# returns the totals; see work_dir.
 
 
 def streaming_revenue_by_country(spark: SparkSession, path: str) -> DataFrame:
     total = running_totals.REVENUE_BY_COUNTRY
-    return running_totals.run_to_completion(spark, total, path, fresh_dir(spark, "revenue_by_country"))
+    return running_totals.run_to_completion(spark, total, path, work_dir(spark, "revenue_by_country"))
 
 
 def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
     total = running_totals.DAILY_SALES
-    return running_totals.run_to_completion(spark, total, path, fresh_dir(spark, "daily_sales"))
+    return running_totals.run_to_completion(spark, total, path, work_dir(spark, "daily_sales"))
 
 
 def streaming_track_sales(spark: SparkSession, path: str) -> DataFrame:
     total = running_totals.TRACK_SALES
-    return running_totals.run_to_completion(spark, total, path, fresh_dir(spark, "track_sales"))
+    return running_totals.run_to_completion(spark, total, path, work_dir(spark, "track_sales"))
 
 
-# The whole batch: every analysis saved as a table in a fresh output folder.
+# The whole batch: every analysis saved as a table; see work_dir.
 
 
 def analysis_batch(spark: SparkSession, path: str) -> DataFrame:
-    output = fresh_dir(spark, "analysis_batch")
+    output = work_dir(spark, "analysis_batch")
     return run_batch(spark, path, output, as_of=report_as_of(spark))
 
 
-# Relational building blocks, one small whole-table query each.
-
-def table_scan(spark: SparkSession, path: str) -> DataFrame:
-    return relational.table_scan(load_store(spark, path))
-
-
-def project_alias(spark: SparkSession, path: str) -> DataFrame:
-    return relational.project_alias(load_store(spark, path))
-
-
-def filter_equal(spark: SparkSession, path: str) -> DataFrame:
-    return relational.filter_equal(load_store(spark, path))
-
-
-def filter_not_equal(spark: SparkSession, path: str) -> DataFrame:
-    return relational.filter_not_equal(load_store(spark, path))
-
-
-def filter_compare(spark: SparkSession, path: str) -> DataFrame:
-    return relational.filter_compare(load_store(spark, path))
-
-
-def filter_between(spark: SparkSession, path: str) -> DataFrame:
-    return relational.filter_between(load_store(spark, path))
-
-
-def filter_null(spark: SparkSession, path: str) -> DataFrame:
-    return relational.filter_null(load_store(spark, path))
 
-
-def filter_boolean(spark: SparkSession, path: str) -> DataFrame:
-    return relational.filter_boolean(load_store(spark, path))
-
-
-def join_inner(spark: SparkSession, path: str) -> DataFrame:
-    return relational.join_inner(load_store(spark, path))
-
-
-def join_left(spark: SparkSession, path: str) -> DataFrame:
-    return relational.join_left(load_store(spark, path))
-
-
-def join_left_range(spark: SparkSession, path: str) -> DataFrame:
-    return relational.join_left_range(load_store(spark, path))
-
-
-def agg_sum(spark: SparkSession, path: str) -> DataFrame:
-    return relational.agg_sum(load_store(spark, path))
-
-
-def agg_count(spark: SparkSession, path: str) -> DataFrame:
-    return relational.agg_count(load_store(spark, path))
-
-
-def agg_count_distinct(spark: SparkSession, path: str) -> DataFrame:
-    return relational.agg_count_distinct(load_store(spark, path))
-
-
-def agg_min_max(spark: SparkSession, path: str) -> DataFrame:
-    return relational.agg_min_max(load_store(spark, path))
-
-
-def agg_conditional(spark: SparkSession, path: str) -> DataFrame:
-    return relational.agg_conditional(load_store(spark, path))
-
-
-def agg_having(spark: SparkSession, path: str) -> DataFrame:
-    return relational.agg_having(load_store(spark, path))
-
-
-def group_by_dedup(spark: SparkSession, path: str) -> DataFrame:
-    return relational.group_by_dedup(load_store(spark, path))
+# Relational building blocks, one small whole-table query each.
+table_scan = _job(relational.table_scan)
+project_alias = _job(relational.project_alias)
+filter_equal = _job(relational.filter_equal)
+filter_not_equal = _job(relational.filter_not_equal)
+filter_compare = _job(relational.filter_compare)
+filter_between = _job(relational.filter_between)
+filter_null = _job(relational.filter_null)
+filter_boolean = _job(relational.filter_boolean)
+join_inner = _job(relational.join_inner)
+join_left = _job(relational.join_left)
+join_left_range = _job(relational.join_left_range)
+agg_sum = _job(relational.agg_sum)
+agg_count = _job(relational.agg_count)
+agg_count_distinct = _job(relational.agg_count_distinct)
+agg_min_max = _job(relational.agg_min_max)
+agg_conditional = _job(relational.agg_conditional)
+agg_having = _job(relational.agg_having)
+group_by_dedup = _job(relational.group_by_dedup)

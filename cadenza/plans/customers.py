@@ -308,7 +308,7 @@ def spending_by_date(store: Store) -> DataFrame:
     return (
         per.join(names, "customer_id", "left")
         .select("customer_id", "name", "billing_country", "invoice_date", "total_spending", "num_of_orders")
-        .orderBy(F.asc("name"))
+        .orderBy("name", "customer_id", "invoice_date", "billing_country")
     )
 
 

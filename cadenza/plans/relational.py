@@ -74,17 +74,20 @@ def join_inner(store: Store) -> DataFrame:
 def join_left(store: Store) -> DataFrame:
     """Every customer with each of its invoice ids; NULL for customers who
     never bought.  Columns: customer_id, invoice_id."""
-    return store.shopper.select("customer_id").join(
-        store.invoice.select("customer_id", "invoice_id"), "customer_id", "left"
-    )
+    shoppers, invoices = store.shopper.select("customer_id"), store.invoice.select("customer_id", "invoice_id")
+    # Two joins instead of one: Spark can split a frequent buyer's invoices in
+    # an inner join, but not on the right of a left join.
+    without = shoppers.join(invoices, "customer_id", "left_anti").withColumn("invoice_id", F.lit(None).cast("bigint"))
+    return shoppers.join(invoices, "customer_id").unionByName(without)
 
 
 def join_left_range(store: Store) -> DataFrame:
     """Per buying customer: month of the first invoice, and the invoices and
     spend strictly after that first instant (0 and NULL when none).
 
-    The time bound stays inside the left join's condition, so customers
-    without a later invoice keep their row.  Columns: customer_id,
+    Later invoices are found by an inner join, where Spark can split a frequent
+    buyer, and summed up before the left join that keeps the customers without
+    any.  Columns: customer_id,
     acquisition_month, purchases_after_acquisition,
     total_spending_after_acquisition.
     """
@@ -92,18 +95,18 @@ def join_left_range(store: Store) -> DataFrame:
     later = store.invoice.select(
         F.col("customer_id").alias("_cid"), F.col("invoice_id").alias("_iid"), "invoice_date", "total"
     )
-    joined = firsts.join(
-        later,
-        (firsts["customer_id"] == later["_cid"]) & (later["invoice_date"] > firsts["first_purchase"]),
-        "left",
+    after = (
+        firsts.join(later, (F.col("customer_id") == F.col("_cid")) & (F.col("invoice_date") > F.col("first_purchase")))
+        .groupBy("_cid")
+        .agg(
+            F.count("_iid").alias("purchases"),
+            money_sum("total").alias("total_spending_after_acquisition"),
+        )
     )
-    return joined.groupBy("customer_id", "first_purchase").agg(
-        F.count("_iid").alias("purchases_after_acquisition"),
-        money_sum("total").alias("total_spending_after_acquisition"),
-    ).select(
+    return firsts.join(after, F.col("customer_id") == F.col("_cid"), "left").select(
         "customer_id",
         month_label("first_purchase").alias("acquisition_month"),
-        "purchases_after_acquisition",
+        F.coalesce("purchases", F.lit(0)).alias("purchases_after_acquisition"),
         "total_spending_after_acquisition",
     )
 

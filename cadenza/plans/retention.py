@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.dates import DateLike, days_since, in_window, month_label, months_before
+from cadenza.functions.dates import DateLike, as_of_date, days_since, in_window, month_label, months_before
 from cadenza.functions.money import MONEY, percent, ratio
 from cadenza.plans.common import customer_invoice_summary
 from cadenza.plans.customers import profile
@@ -325,7 +325,8 @@ def rep_retention(store: Store, as_of: DateLike = None, months: int = 12) -> Dat
     have an invoice on or after the cutoff ``months`` before ``as_of``
     (active buyers), and that share in percent.
 
-    Buyers are shoppers with at least one invoice, attributed to their
+    Invoices after ``as_of`` are not known yet and don't count.  Buyers are
+    shoppers with at least one invoice, attributed to their
     support_rep_id; a rep needs an employee row.  The per-customer invoice
     summary (one row per customer) meets the shopper rows, so the work after
     the first aggregation is customer-sized however many invoices there are.
@@ -333,7 +334,11 @@ def rep_retention(store: Store, as_of: DateLike = None, months: int = 12) -> Dat
     retention_percent.
     """
     cutoff = months_before(as_of, months)
-    summary = customer_invoice_summary(store).select("customer_id", "last_purchase")
+    known = F.col("invoice_date").isNull() | (F.to_date("invoice_date") <= as_of_date(as_of))
+    summary = (
+        store.invoice.where(F.col("customer_id").isNotNull() & known)
+        .groupBy("customer_id").agg(F.max("invoice_date").alias("last_purchase"))
+    )
     supported = store.shopper.where(F.col("support_rep_id").isNotNull()).select(
         "customer_id", F.col("support_rep_id").alias("employee_id")
     )

@@ -9,9 +9,9 @@ with per_year as (
     where inv.invoice_date is not null
     group by ge.genre_id, ge.name, year(inv.invoice_date)
 )
-select genre_id, genre_name, cast(year as integer) as year,
-       cast(revenue as decimal(38,2)) as revenue,
-       cast(lag(revenue) over (partition by genre_id order by year) as decimal(38,2)) as previous_revenue,
-       (revenue - lag(revenue) over (partition by genre_id order by year))::double
-         / nullif(lag(revenue) over (partition by genre_id order by year), 0)::double * 100 as growth_percent
-from per_year
+select now.genre_id, now.genre_name, cast(now.year as integer) as year,
+       cast(now.revenue as decimal(38,2)) as revenue,
+       cast(before.revenue as decimal(38,2)) as previous_revenue,
+       (now.revenue - before.revenue)::double / nullif(before.revenue, 0)::double * 100 as growth_percent
+from per_year now
+left join per_year before on before.genre_id = now.genre_id and before.year = now.year - 1

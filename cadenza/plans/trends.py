@@ -218,7 +218,8 @@ def refund_lines(store: Store) -> DataFrame:
 
 def genre_growth_by_year(store: Store) -> DataFrame:
     """Revenue per genre id and invoice year, the previous year's revenue and
-    the change in percent (NULL for a genre's first year or a zero base).
+    the change in percent (NULL where the genre sold nothing in the year before
+    or its revenue was zero).
 
     Lines whose track and genre rows exist, on dated invoices.  The window
     over years holds one row per year of a genre, so it stays small however
@@ -237,7 +238,8 @@ def genre_growth_by_year(store: Store) -> DataFrame:
         .groupBy("genre_id", "genre_name", "year")
         .agg(money_sum("revenue").alias("revenue"))
     )
-    before = F.lag("revenue").over(Window.partitionBy("genre_id").orderBy("year"))
+    by_year = Window.partitionBy("genre_id").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("revenue").over(by_year))
     return (
         per_year.withColumn("previous_revenue", before)
         .withColumn("growth_percent", percent(F.col("revenue") - F.col("previous_revenue"), F.col("previous_revenue")))
@@ -321,9 +323,9 @@ def album_purchases(store: Store) -> DataFrame:
     purchase when every one of those track rows names the same album and the
     invoice holds as many distinct tracks as that album has in the catalog.
 
-    Distinct tracks per invoice are counted with a two-step aggregation
-    (per invoice and track, then per invoice), so an invoice with a huge
-    number of lines is deduplicated across many tasks.  Invoices are then
+    Lines are reduced to distinct tracks per invoice first, across many tasks;
+    the join to tracks stands alone between two shuffles, so Spark can split a
+    hot track.  Invoices are then
     counted per (album, track count) before they meet the album sizes, so
     the join is catalog-sized and a best-selling album costs one partial row
     per task.  Columns: purchase_type, invoices, share.
@@ -331,10 +333,11 @@ def album_purchases(store: Store) -> DataFrame:
     bought = (
         store.invoice_line.where(F.col("track_id").isNotNull())
         .select("invoice_id", "track_id")
-        .join(store.track.select("track_id", "album_id"), "track_id")
+        .distinct()
+        .join(store.track.select("track_id", "album_id").distinct(), "track_id")
     )
     per_invoice = bought.groupBy("invoice_id").agg(
-        F.count_distinct("track_id").alias("tracks"),
+        F.count(F.lit(1)).alias("tracks"),
         F.min("album_id").alias("first_album"),
         F.max("album_id").alias("last_album"),
         F.count_if(F.col("album_id").isNull()).alias("no_album"),

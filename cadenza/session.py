@@ -30,24 +30,18 @@ RECOMMENDED_CONF: dict[str, str] = {
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
-# Widest initial shuffle: beyond this the map-output statistics the driver
-# tracks (mappers x reducers) cost more than the finer split saves.
-MAX_SHUFFLE_PARTITIONS = 50_000
-
-
 def cluster_conf(input_bytes: int, total_cores: int, shuffle_fraction: float = 0.25) -> dict[str, str]:
     """Settings for a store of ``input_bytes`` on ``total_cores`` executor cores.
 
     ``shuffle_fraction`` is the share of the input a wide stage moves after
     column pruning (the line fact keeps a few narrow columns).  The initial
     shuffle width gives such a stage partitions of about
-    :data:`PARTITION_BYTES`, at least two waves of tasks and at most
-    :data:`MAX_SHUFFLE_PARTITIONS`; adaptive execution then coalesces the
+    :data:`PARTITION_BYTES` and at least two waves of tasks; adaptive execution then coalesces the
     small shuffles of aggregated results to the same advisory size, so one
     setting suits both.  Scans read splits of the same size.
     """
     shuffled = int(input_bytes * shuffle_fraction)
-    width = min(MAX_SHUFFLE_PARTITIONS, max(2 * int(total_cores), -(-shuffled // PARTITION_BYTES)))
+    width = max(2 * int(total_cores), -(-shuffled // PARTITION_BYTES))
     return {
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
@@ -110,7 +104,6 @@ def save_shared(df: DataFrame, purpose: str) -> DataFrame:
 
 
 __all__ = [
-    "MAX_SHUFFLE_PARTITIONS",
     "PARTITION_BYTES",
     "RECOMMENDED_CONF",
     "build_session",

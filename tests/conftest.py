@@ -31,6 +31,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("cadenza.as_of", "2022-01-01")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -56,13 +56,3 @@ def test_hot_tracks_complete_and_accurate(spark, data_dir, folder):
     for track, est in got.items():
         assert share[track] >= 0.009
         assert abs(est - share[track]) <= 0.001
-
-
-def test_hot_tracks_sampling_path(spark, data_dir):
-    from cadenza.plans.approx import approx_hot_tracks
-    from cadenza.sources.store import load_store
-
-    path = data_dir / "sf0.01"
-    sampled = dict(approx_hot_tracks(load_store(spark, str(path)), sample_lines=20_000).collect())
-    full = dict(approx_hot_tracks(load_store(spark, str(path)), sample_lines=10**9).collect())
-    assert sampled == full

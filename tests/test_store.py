@@ -16,7 +16,9 @@ from tests.oracle import run_duckdb
 
 def _copy_store(data_dir, scratch):
     folder = scratch / "store"
-    shutil.copytree(data_dir / "sf0.001", folder, ignore=shutil.ignore_patterns("*.crc"))
+    folder.mkdir()
+    for table in TABLES:
+        shutil.copyfile(data_dir / "sf0.001" / f"{table}.parquet", folder / f"{table}.parquet")
     return folder
 
 
@@ -62,6 +64,18 @@ def test_release_year_added_as_null_int(spark, data_dir):
     assert df.count() == store.album.count()
 
 
+def test_release_year_changes_the_saved_table(spark, data_dir, scratch):
+    store = load_store(spark, str(data_dir / "sf0.001"))
+    save_as_table(store.album, "album_to_alter", str(scratch / "album"))
+    try:
+        add_release_year(store, table="album_to_alter")
+        assert "release_year" in spark.table("album_to_alter").columns
+        with pytest.raises(ColumnExistsError):
+            add_release_year(store, table="album_to_alter")
+    finally:
+        spark.sql("DROP TABLE album_to_alter")
+
+
 def test_existing_name_is_refused_without_regard_to_case(spark, data_dir):
     album = load_store(spark, str(data_dir / "sf0.001")).album
     with pytest.raises(ColumnExistsError):
@@ -83,10 +97,11 @@ def test_saved_table_gains_the_column(spark, data_dir, scratch):
         spark.sql("DROP TABLE IF EXISTS album_saved_for_test")
 
 
-def test_cluster_conf_sizes_and_caps_the_shuffle():
-    from cadenza.session import MAX_SHUFFLE_PARTITIONS, cluster_conf
+def test_cluster_conf_sizes_the_shuffle():
+    from cadenza.session import PARTITION_BYTES, cluster_conf
 
     small = cluster_conf(50 * 2**20, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     huge = cluster_conf(100 * 2**40, total_cores=8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    # A quarter of the input is shuffled, in partitions of the intended size.
+    assert int(huge["spark.sql.shuffle.partitions"]) * PARTITION_BYTES == 25 * 2**40
