@@ -26,27 +26,30 @@ def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             label[:] = next_label
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node with a smaller neighbour has only that one, and that
+    one has none smaller itself."""
+    ends = links.select("a", "b", F.lit(False).alias("root")).union(links.select("b", F.lit(None).cast("long"), F.lit(True)))
+    nodes = ends.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"), F.bool_or("root").alias("root"))
+    return nodes.where("low < high or (low is not null and root)").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for every node of
     ``links`` (two long columns ``a`` and ``b``, each link once or more).
 
     Each round hangs all neighbours of a node below its smallest one, first
     the larger neighbours, then the smaller (the two star steps), and saves
-    the links in the shared folder.  It ends when nothing moves, after about
-    the logarithm of the longest chain; no link reaches Spark's driver.
+    the links in the shared folder.  It ends when every group is one star
+    around its smallest node, after about the logarithm of the longest chain;
+    no link reaches Spark's driver.
     """
     links = save_shared(links.where("a <> b").selectExpr("greatest(a, b) a", "least(a, b) b").distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         links = save_shared(small.union(least).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                links.select("b", "b").distinct()
-            )
-        before = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())

@@ -121,7 +121,8 @@ def near_duplicates(
         if table is None:
             return
         pairs = np.asarray(table.column("pair"))
-        order = np.argsort(pairs, kind="stable")
+        # By node, so that tiles name a group after the same smallest member.
+        order = np.lexsort((np.asarray(table.column("node")), pairs))
         for at in np.split(order, np.flatnonzero(np.diff(pairs[order])) + 1):
             part = table.take(pa.array(at))
             node, copies, left, same = (np.asarray(part.column(c)) for c in ("node", "copies", "left", "same"))
