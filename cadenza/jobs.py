@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
-from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,9 @@ from cadenza.plans import (
     approx,
     catalog,
     customers,
+    dashboards,
     geography,
+    marketing,
     mining,
     models,
     quality,
@@ -50,20 +51,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{configured.rstrip('/')}/{name}" if configured else fresh_dir(spark, name)
 
 
+def _named_after(analysis: Callable[..., DataFrame], job: Job) -> Job:
+    job.__name__, job.__doc__ = analysis.__name__, analysis.__doc__
+    return job
+
+
 def _job(analysis: Callable[[Store], DataFrame]) -> Job:
-    @wraps(analysis)
     def run(spark: SparkSession, path: str) -> DataFrame:
         return analysis(load_store(spark, path))
 
-    return run
+    return _named_after(analysis, run)
 
 
 def _dated_job(analysis: Callable[..., DataFrame]) -> Job:
-    @wraps(analysis)
     def run(spark: SparkSession, path: str) -> DataFrame:
         return analysis(load_store(spark, path), as_of=report_as_of(spark))
 
-    return run
+    return _named_after(analysis, run)
 
 
 # Product and genre sales.
@@ -143,6 +147,26 @@ duplicate_lines = _job(quality.duplicate_lines)
 # Store loading and schema change.
 store_load = _job(catalog.store_load)
 add_release_year = _job(catalog.add_release_year)
+catalog_store = _job(catalog.catalog_store)
+
+# Marketing.
+promotion_impact = _job(marketing.promotion_impact)
+new_label_albums = _dated_job(marketing.new_label_albums)
+payment_preferences = _job(marketing.payment_preferences)
+customer_age_gender = _dated_job(marketing.customer_age_gender)
+
+# Tables behind dashboards.
+sales_fact = _job(dashboards.sales_fact)
+sales_cube = _job(dashboards.sales_cube)
+inventory_abc = _job(dashboards.inventory_abc)
+
+
+def genre_sales_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Twelve months from this one on, or from the month that the setting
+    ``cadenza.forecast_from`` or the variable CADENZA_FORECAST_FROM names."""
+    start = spark.conf.get("cadenza.forecast_from", None) or os.environ.get("CADENZA_FORECAST_FROM")
+    return dashboards.genre_sales_forecast(load_store(spark, path), as_of=start)
+
 
 # Approximate answers and basket mining.
 approx_buyers_by_country = _job(approx.approx_buyers_by_country)

@@ -1,4 +1,4 @@
-"""Declared schemas of the eight store tables.
+"""Declared schemas of the eight store tables and the marketing tables.
 
 Ids are 64-bit integers unique within their own table; money is
 decimal(10,2); ``invoice_date`` is a timestamp without time zone.
@@ -48,6 +48,15 @@ TABLE_DDL: dict[str, str] = {
 
 TABLES: tuple[str, ...] = tuple(TABLE_DDL)
 
+# Tables that marketing analyses read beside the store's own eight.
+MARKETING_DDL: dict[str, str] = {
+    "record_label": "label_id bigint, name string, joined_on date",
+    "album_label": "album_id bigint, label_id bigint",
+    "shopper_detail": "customer_id bigint, birthdate date, gender string",
+    "promotion": "promotion_id bigint, name string, country string, starts_on date, ends_on date",
+    "payment": "payment_id bigint, invoice_id bigint, method string, amount decimal(10,2)",
+}
+
 
 _SIMPLE_TYPES: dict[str, DataType] = {
     "bigint": LongType(),
@@ -66,9 +75,9 @@ def _type_of(name: str) -> DataType:
 
 
 def schema_of(table: str) -> StructType:
-    """The declared StructType of a store table (all fields nullable)."""
+    """The declared StructType of a table (all fields nullable)."""
     fields = []
-    for column in TABLE_DDL[table].split(", "):
+    for column in (TABLE_DDL | MARKETING_DDL)[table].split(", "):
         name, type_name = column.split(" ")
         fields.append(StructField(name, _type_of(type_name), True))
     return StructType(fields)

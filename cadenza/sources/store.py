@@ -11,13 +11,14 @@ row is removed or cleaned: analyses see the rows exactly as stored.
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.sources import files
-from cadenza.sources.schemas import TABLES, schema_of
+from cadenza.sources.schemas import MARKETING_DDL, TABLES, schema_of
 
 
 class StoreSchemaError(ValueError):
@@ -68,9 +69,10 @@ def _read_checked(spark: SparkSession, table: str, location: str) -> DataFrame:
 
 
 class Store:
-    """Lazy access to the eight store tables.
+    """Lazy access to the eight store tables and the marketing tables.
 
-    Build one with :func:`load_store` (Parquet folder) or
+    Build one with :func:`load_store` (Parquet folder), :func:`load_database`
+    (tables saved in the session's catalog) or
     :meth:`Store.from_frames` (DataFrames already in hand, e.g. in tests).
     """
 
@@ -119,7 +121,7 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         """The table ``name`` as a lazy DataFrame with its declared columns."""
-        if name not in TABLES:
+        if name not in TABLES and name not in MARKETING_DDL:
             raise KeyError(f"unknown store table {name}")
         if name not in self._frames:
             if self.path is None:
@@ -177,3 +179,41 @@ def load_store(spark: SparkSession, path: str, reuse: bool = False) -> Store:
     """A lazily read store over ``path``, which holds ``<table>.parquet`` data
     sets; ``reuse`` shares intermediates between analyses (see Store.shared)."""
     return Store(spark, path, reuse=reuse)
+
+
+def load_database(spark: SparkSession, database: str) -> Store:
+    """The store kept as tables of the catalog database ``database``.
+
+    Further tables and columns there are ignored.  Raises
+    :class:`StoreSchemaError`, naming the culprit, when the database, one of
+    the eight tables or a declared column is missing, or a column has another
+    type.
+    """
+    if not spark.catalog.databaseExists(database):
+        raise StoreSchemaError(f"database {database} does not exist")
+    names = {name: f"`{database}`.`{name}`" for name in TABLES}
+    for name, table in names.items():
+        if not spark.catalog.tableExists(table):
+            raise StoreSchemaError(f"table {name}: not in database {database}")
+    return Store(spark, frames={name: spark.table(table) for name, table in names.items()})
+
+
+def save_database(store: Store, database: str) -> None:
+    """Keep the eight tables of ``store`` in the catalog database ``database``.
+
+    Each table is written whole to a new folder of the database; only then does
+    the catalog name point there.  So a stopped save leaves the earlier table in
+    place, a repeated one doubles no row, and running readers of the earlier
+    files finish undisturbed.  Those files are left for the owner to remove.
+    """
+    spark = store.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    for name in TABLES:
+        table, folder = f"`{database}`.`{name}`", f"{root}/{name}-{uuid.uuid4().hex}"
+        store.table(name).write.parquet(folder)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=schema_of(name))

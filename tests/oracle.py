@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-from cadenza.sources.schemas import TABLES
+from cadenza.sources.schemas import MARKETING_DDL, TABLES
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "cadenza" / "plans" / "sql"
 
@@ -19,7 +19,7 @@ def sql_names() -> list[str]:
 
 def run_duckdb(sql: str, folder: Path) -> tuple[list[tuple], list[str]]:
     con = duckdb.connect()
-    for table in TABLES:
+    for table in (*TABLES, *MARKETING_DDL):
         con.execute(f"create view {table} as select * from read_parquet('{folder}/{table}.parquet')")
     rows = con.execute(sql).fetchall()
     return rows, [d[0] for d in con.description]
