@@ -1,9 +1,10 @@
 """Run every store analysis and save each result as its own Parquet table.
 
-The store is loaded once.  Each result is written to a hidden staging folder
-and then renamed into place in one step, so a reader never sees a
-half-written table; a rerun after a stop skips tables already published and
-redoes the rest.
+The store is loaded once.  Each result is written to a hidden staging folder,
+renamed into place and then marked as complete.  A rerun after a stop skips
+complete tables and redoes the rest; a table left without its mark, as by a
+stop while an object store copies it, is set aside under ``_partial``.  Only one
+run at a time may write to an output folder.
 """
 
 from __future__ import annotations
@@ -105,19 +106,31 @@ ANALYSES: dict[str, Analysis] = {
 }
 
 
+# Written last into a published table; readers of Parquet skip the name.
+COMPLETE = "_COMPLETE"
+
+
+def is_complete(spark: SparkSession, output: str, name: str) -> bool:
+    return files.exists(spark, f"{output}/{name}/{COMPLETE}")
+
+
 def publish(spark: SparkSession, df: DataFrame, output: str, name: str) -> bool:
-    """Write ``df`` as ``output/name`` unless it is already there.
+    """Write ``df`` as ``output/name`` unless it is there and complete.
 
-    Returns True when this call wrote it.  The rename from the staging folder
-    is the moment of publication.
+    Returns True when this call wrote it.
     """
     final = f"{output}/{name}"
-    if files.exists(spark, final):
+    if is_complete(spark, output, name):
         return False
+    if files.exists(spark, final):
+        files.mkdirs(spark, f"{output}/_partial")
+        if not files.rename(spark, final, f"{output}/_partial/{name}-{uuid.uuid4().hex}"):
+            raise RuntimeError(f"could not set the incomplete {final} aside")
     staging = f"{output}/_staging/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     if not files.rename(spark, staging, final):
         raise RuntimeError(f"could not publish {name} from {staging}")
+    files.touch(spark, f"{final}/{COMPLETE}")
     return True
 
 
@@ -144,7 +157,7 @@ def analysis_batch(
     store = load_store(spark, input_path, reuse=reuse).load_all()
     files.mkdirs(spark, output_path)
     names = list(ANALYSES) if only is None else list(only)
-    todo = [name for name in names if not files.exists(spark, f"{output_path}/{name}")]
+    todo = [name for name in names if not is_complete(spark, output_path, name)]
 
     def run(name: str) -> None:
         publish(spark, ANALYSES[name](store, as_of), output_path, name)

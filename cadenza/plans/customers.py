@@ -198,16 +198,18 @@ def top_track_per_customer(store: Store) -> DataFrame:
     per_track = _customer_lines(store).groupBy("customer_id", "track_id").agg(
         F.sum(line_revenue()).alias("track_revenue")
     )
+    # Ranked on ids alone; only the winners get their names.
     tracks = store.track.select("track_id", F.col("name").alias("track_name"))
     shoppers = store.shopper.select("customer_id", "first_name", "last_name")
     best = top_per_group(
-        per_track.join(tracks, "track_id"),
+        per_track.join(tracks.select("track_id"), "track_id", "left_semi"),
         ["customer_id"],
         [F.desc_nulls_last("track_revenue"), F.asc("track_id")],
         n=1,
     )
     return (
         best.join(shoppers, "customer_id")
+        .join(tracks, "track_id")
         .select(
             "customer_id",
             "first_name",
@@ -226,13 +228,10 @@ def favorite_genre_per_customer(store: Store) -> DataFrame:
 
     Columns: customer_id, genre_id, genre_name, units.
     """
-    per_track = _customer_lines(store).groupBy("customer_id", "track_id").agg(
-        F.sum("quantity").alias("units")
-    )
     per_genre = (
-        per_track.join(track_genres(store).select("track_id", "genre_id"), "track_id")
+        _customer_lines(store).join(lookup(track_genres(store).select("track_id", "genre_id")), "track_id")
         .groupBy("customer_id", "genre_id")
-        .agg(F.sum("units").alias("units"))
+        .agg(F.sum("quantity").alias("units"))
         .join(store.shopper.select("customer_id"), "customer_id", "left_semi")
     )
     best = top_per_group(

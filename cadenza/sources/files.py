@@ -31,6 +31,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``, or leave the one that is there."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.createNewFile(hpath)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move ``source`` to ``target`` in one step (atomic on HDFS and local disks)."""
     fs, src = _fs_and_path(spark, source)

@@ -33,6 +33,18 @@ def test_rerun_skips_published_and_redoes_missing(spark, data_dir, scratch):
     assert (out / "risk_profile" / "_SUCCESS").exists()
 
 
+def test_table_without_its_mark_is_redone(spark, data_dir, scratch):
+    out, source = scratch / "out", str(data_dir / "sf0.001")
+    analysis_batch(spark, source, str(out), AS_OF, only=["top_tracks"])
+    (out / "top_tracks" / "_COMPLETE").unlink()
+    for part in (out / "top_tracks").glob("part-*"):
+        part.unlink()
+    got = dict(analysis_batch(spark, source, str(out), AS_OF, only=["top_tracks"]).collect())
+    assert got == {"top_tracks": 5}
+    assert (out / "top_tracks" / "_COMPLETE").exists()
+    assert len(list((out / "_partial").iterdir())) == 1
+
+
 def test_every_store_analysis_is_in_the_batch():
     assert len(ANALYSES) == 64
     assert "store_load" not in ANALYSES and "add_release_year" not in ANALYSES

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import shutil
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.plans.catalog import add_release_year, store_load
+from cadenza.plans.catalog import add_release_year, catalog_store, store_load
 from cadenza.sources.evolve import ColumnExistsError, add_column, add_column_to_table, save_as_table
 from cadenza.sources.schemas import TABLES
-from cadenza.sources.store import StoreSchemaError, load_store
+from cadenza.sources.store import StoreSchemaError, load_database, load_store, save_database
 from tests.oracle import run_duckdb
 
 
@@ -55,6 +56,29 @@ def test_extra_columns_are_ignored(spark, data_dir, scratch):
     assert load_store(spark, str(folder)).genre.columns == ["genre_id", "name"]
 
 
+def test_database_keeps_the_store_under_its_name(spark, data_dir):
+    name = f"store_{uuid.uuid4().hex}"
+    first = dict(catalog_store(load_store(spark, str(data_dir / "sf0.001")), name).collect())
+    odd = load_store(spark, str(data_dir / "odd"))
+    for _ in range(2):
+        again = dict(catalog_store(odd, name).collect())
+        assert again == dict(store_load(odd).collect()) != first
+    assert load_database(spark, name).track.exceptAll(odd.track).isEmpty()
+
+
+def test_database_faults_are_named(spark, data_dir):
+    name = f"store_{uuid.uuid4().hex}"
+    with pytest.raises(StoreSchemaError, match=name):
+        load_database(spark, name)
+    save_database(load_store(spark, str(data_dir / "sf0.001")), name)
+    spark.sql(f"ALTER TABLE {name}.genre RENAME TO {name}.genre_before")
+    with pytest.raises(StoreSchemaError, match="genre"):
+        load_database(spark, name)
+    spark.sql(f"CREATE TABLE {name}.genre USING parquet AS SELECT string(genre_id) genre_id, name FROM {name}.genre_before")
+    with pytest.raises(StoreSchemaError, match="genre.*genre_id"):
+        load_database(spark, name)
+
+
 def test_release_year_added_as_null_int(spark, data_dir):
     store = load_store(spark, str(data_dir / "sf0.001"))
     df = add_release_year(store)
