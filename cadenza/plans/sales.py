@@ -227,6 +227,12 @@ def _known_kind(kind: Column) -> Column:
     return kind.eqNullSafe(1) | kind.eqNullSafe(2) | kind.eqNullSafe(3)
 
 
+def _same_named(items: DataFrame, item: str, name: str, group: str) -> DataFrame:
+    """Each item with the lowest id among those of its name, which may be null."""
+    lowest = items.groupBy(F.col(name).alias("_name")).agg(F.min(item).alias(group))
+    return items.join(lowest, F.col(name).eqNullSafe(F.col("_name"))).select(item, group)
+
+
 def product_affinity(store: Store, more_than: int = 5) -> DataFrame:
     """Co-purchase counts of differing genres (type 1), artists (2) and albums (3).
 
@@ -237,43 +243,46 @@ def product_affinity(store: Store, more_than: int = 5) -> DataFrame:
     items merge, and groups with more than ``more_than`` pairs are kept.  All
     types share the columns genre1_name, genre2_name, co_purchases, result_type.
     """
-    dims = track_artists(store).join(
-        genre_names(store).select("genre_id", F.lit(True).alias("_has_genre")), "genre_id", "left"
+    genres = _same_named(store.genre, "genre_id", "name", "genre_group")
+    artists = _same_named(store.artist, "artist_id", "name", "artist_group")
+    albums = _same_named(store.album, "album_id", "title", "album_group")
+    dims = (
+        track_artists(store)
+        .join(genres, "genre_id", "left")
+        .join(artists, "artist_id")
+        .join(albums, "album_id")
+        .select("track_id", "genre_id", "genre_group", "artist_id", "artist_group", "album_id", "album_group")
     )
     lines = store.invoice_line.where(F.col("track_id").isNotNull()).select("invoice_id", "track_id")
-    levels = F.array(
-        F.struct(F.lit(1).alias("kind"), F.when(F.col("_has_genre"), F.col("genre_id")).alias("item")),
-        F.struct(F.lit(2).alias("kind"), F.col("artist_id").alias("item")),
-        F.struct(F.lit(3).alias("kind"), F.col("album_id").alias("item")),
-    )
+    levels = F.array(*[
+        # A genre id without a genre row has no group and makes no pairs.
+        F.struct(F.lit(kind).alias("kind"), F.when(F.col(f"{level}_group").isNotNull(), F.col(f"{level}_id")).alias("item"),
+                 F.col(f"{level}_group").alias("group"))
+        for kind, level in enumerate(("genre", "artist", "album"), start=1)
+    ])
     # One shuffle places every (invoice, level) together; counting items per
     # invoice and pairing them then run inside those partitions.
     items = (
-        lines.join(lookup(dims.select("track_id", "genre_id", "_has_genre", "artist_id", "album_id")), "track_id")
+        lines.join(lookup(dims), "track_id")
         .select("invoice_id", F.inline(levels))
-        .where(F.col("item").isNotNull() & _known_kind(F.col("kind")))
+        .where(F.col("item").isNotNull() & F.col("group").isNotNull() & _known_kind(F.col("kind")))
         .repartition("invoice_id", "kind")
-        .groupBy("invoice_id", "kind", "item")
+        .groupBy("invoice_id", "kind", "item", "group")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pairs = item_pair_counts(items, "invoice_id", "kind", "item")
+    # Groups stand for names until the threshold has dropped most pairs.
+    pairs = item_pair_counts(items, "invoice_id", "kind", "item", "group").where(F.col("pairs") > F.lit(int(more_than)))
     names = (
-        store.genre.select(F.lit(1).alias("kind"), F.col("genre_id").alias("item"), "name")
-        .unionByName(store.artist.select(F.lit(2).alias("kind"), F.col("artist_id").alias("item"), "name"))
-        .unionByName(store.album.select(F.lit(3).alias("kind"), F.col("album_id").alias("item"), F.col("title").alias("name")))
-    )
-    names_a = names.select("kind", F.col("item").alias("item_a"), F.col("name").alias("genre1_name"))
-    names_b = names.select("kind", F.col("item").alias("item_b"), F.col("name").alias("genre2_name"))
-    counted = (
-        pairs.join(names_a, ["kind", "item_a"])
-        .join(names_b, ["kind", "item_b"])
-        .groupBy("kind", "genre1_name", "genre2_name")
-        .agg(F.sum("pairs").alias("co_purchases"))
-        .where(F.col("co_purchases") > F.lit(int(more_than)))
+        store.genre.select(F.lit(1).alias("kind"), F.col("genre_id").alias("group"), "name")
+        .unionByName(store.artist.select(F.lit(2).alias("kind"), F.col("artist_id").alias("group"), "name"))
+        .unionByName(store.album.select(F.lit(3).alias("kind"), F.col("album_id").alias("group"), F.col("title").alias("name")))
     )
+    names_a = names.select("kind", F.col("group").alias("group_a"), F.col("name").alias("genre1_name"))
+    names_b = names.select("kind", F.col("group").alias("group_b"), F.col("name").alias("genre2_name"))
+    counted = pairs.join(names_a, ["kind", "group_a"]).join(names_b, ["kind", "group_b"])
     return counted.select(
         "genre1_name",
         "genre2_name",
-        F.col("co_purchases").cast("bigint"),
+        F.col("pairs").cast("bigint").alias("co_purchases"),
         F.col("kind").cast("int").alias("result_type"),
     ).orderBy(F.asc("result_type"), F.desc("co_purchases"), F.asc_nulls_first("genre1_name"), F.asc_nulls_first("genre2_name"))

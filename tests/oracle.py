@@ -20,7 +20,9 @@ def sql_names() -> list[str]:
 def run_duckdb(sql: str, folder: Path) -> tuple[list[tuple], list[str]]:
     con = duckdb.connect()
     for table in (*TABLES, *MARKETING_DDL):
-        con.execute(f"create view {table} as select * from read_parquet('{folder}/{table}.parquet')")
+        path = Path(folder) / f"{table}.parquet"
+        files = path / "*.parquet" if path.is_dir() else path
+        con.execute(f"create view {table} as select * from read_parquet('{files}')")
     rows = con.execute(sql).fetchall()
     return rows, [d[0] for d in con.description]
 

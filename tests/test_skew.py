@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza import jobs
+from cadenza.sources.schemas import MARKETING_DDL, TABLES
 from tests.oracle import SQL_DIR, differences, run_duckdb
 
 SKEW_CONF = {
@@ -27,7 +28,7 @@ SKEW_CONF = {
 def skewed(spark, data_dir, tmp_path_factory):
     source = data_dir / "sf0.01"
     folder = tmp_path_factory.mktemp("skewed")
-    for table in ("genre", "artist", "album", "track", "employee", "shopper"):
+    for table in {*TABLES, *MARKETING_DDL} - {"invoice", "invoice_line"}:
         shutil.copy(source / f"{table}.parquet", folder / f"{table}.parquet")
     lines = spark.read.parquet(str(source / "invoice_line.parquet"))
     hot_track = F.when(F.xxhash64("invoice_id", "unit_price") % 3 == 0, F.lit(1)).otherwise(F.col("track_id"))
