@@ -15,6 +15,11 @@ same anchor form a fragment.  Three passes follow:
 
 Within a task, copies of a fragment are settled before the shuffle, so a group
 of copies sends one row per task and anchor.
+
+A short passage that many documents share, each with its own text around it,
+would gather a different fragment of every such document under one anchor.
+:func:`crowded_anchors` finds these anchors in a sample.  Their fragments are
+cut into single windows, dealt out by a hash of the whole window instead.
 """
 
 from __future__ import annotations
@@ -45,6 +50,11 @@ class Windows:
     earlier: bool
 
 
+# An anchor is crowded if one in SAMPLE documents hold CROWD different fragments
+# of it.  One that slips through has rarely more than 20 * SAMPLE fragments.
+SAMPLE = 50
+CROWD = 8
+
 # A document is known by its id and a hash of its text, so rows that repeat an
 # id, or have none, stay apart unless they are equal throughout.
 KEY = ["_doc", "_tag"]
@@ -56,9 +66,10 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _fragments(symbols: np.ndarray, bounds: np.ndarray, w: Windows) -> tuple[np.ndarray, ...]:
+def _fragments(symbols: np.ndarray, bounds: np.ndarray, w: Windows, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text number, first window, windows, anchor and body hash of each
-    fragment, and whether its anchor occurs twice within it."""
+    fragment, and whether its anchor occurs twice within it.  Windows with a
+    ``crowded`` anchor stand alone and have a hash of their own for anchor."""
     counts = np.diff(bounds) - w.size + 1
     has = counts > 0
     if not has.any():
@@ -79,21 +90,24 @@ def _fragments(symbols: np.ndarray, bounds: np.ndarray, w: Windows) -> tuple[np.
     starts = np.flatnonzero(begins)
     text = np.searchsorted(first, starts, "right") - 1
     lengths = np.minimum(np.append(starts[1:], len(anchors)), stop[text]) - starts
-    pieces = -(-lengths // w.longest)
+    alone = np.isin(anchors[starts].view(np.int64), crowded)
+    longest = np.where(alone, 1, w.longest)
+    pieces = -(-lengths // longest)
     if (pieces > 1).any():
         nth = arrays.ranges(np.zeros(len(pieces), np.int64), pieces)
-        starts, text = np.repeat(starts, pieces) + nth * w.longest, np.repeat(text, pieces)
-        lengths = np.minimum(w.longest, np.repeat(lengths, pieces) - nth * w.longest)
+        starts, text, lengths, longest, alone = (np.repeat(x, pieces) for x in (starts, text, lengths, longest, alone))
+        starts, lengths = starts + nth * longest, np.minimum(longest, lengths - nth * longest)
     body = hashes.of(starts, starts + lengths + w.size - 1)
+    dealt = np.where(alone, arrays.mix(anchors[starts] + body), anchors[starts])
     # Grams that are the anchor of some window; equal neighbours among them
     # mean text that repeats within one fragment.
     low = np.pad(~anchors, width - 1, constant_values=~np.uint64(0))
     at = np.flatnonzero(grams == ~arrays.sliding_min(low, width))
     pairs = np.flatnonzero(grams[at[1:]] == grams[at[:-1]])
     nearest = np.append(pairs, -1)[np.searchsorted(pairs, np.searchsorted(at, starts))]
-    inner = (nearest >= 0) & (np.append(at, 0)[nearest + 1] < starts + lengths + width - 1)
+    inner = (lengths > 1) & (nearest >= 0) & (np.append(at, 0)[nearest + 1] < starts + lengths + width - 1)
     return (np.flatnonzero(has)[text], starts - first[text], lengths,
-            anchors[starts].view(np.int64), body.view(np.int64), inner)
+            dealt.view(np.int64), body.view(np.int64), inner)
 
 
 FRAGMENT = "anchor long, body long, _doc long, _tag int, start int, n int, many boolean, inner boolean"
@@ -107,7 +121,7 @@ def _same_as_before(*columns: np.ndarray) -> np.ndarray:
     return same
 
 
-def _cut(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(w: Windows, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Fragments of each batch.  Of equal fragments only the earliest keeps its
     anchor and goes on; the later ones are repeats already."""
 
@@ -120,7 +134,7 @@ def _cut(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                     symbols = arrays.word_hashes(data, starts, ends)
                 else:
                     symbols, bounds = arrays.byte_symbols(data), offsets
-                text, start, n, anchor, body, inner = _fragments(symbols, bounds, w)
+                text, start, n, anchor, body, inner = _fragments(symbols, bounds, w, crowded)
                 doc, tag = docs[a:b][text], tags[a:b][text]
                 order = np.lexsort((start, tag, doc, body, anchor))
                 anchor, body, doc, tag, start, n, inner = (x[order] for x in (anchor, body, doc, tag, start, n, inner))
@@ -173,12 +187,25 @@ def _settle(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
+def crowded_anchors(keyed_docs: DataFrame, text_col: str, w: Windows) -> np.ndarray:
+    """Anchors with too many different fragments for one task."""
+    found = (
+        keyed_docs.where(F.pmod(F.xxhash64(*KEY), F.lit(SAMPLE)) == 0)
+        .select(*KEY, F.col(text_col).alias("_text"))
+        .mapInArrow(_cut(w, np.zeros(0, np.int64)), FRAGMENT)
+        .where("anchor is not null")
+        .groupBy("anchor").agg(F.countDistinct("body").alias("bodies"))
+        .where(F.col("bodies") >= CROWD)
+    )
+    return np.asarray(found.select("anchor").toArrow().column("anchor"), np.int64)
+
+
 def repeated_fragments(keyed_docs: DataFrame, text_col: str, w: Windows) -> DataFrame:
     """Fragments that repeat, and open ones (with an anchor) whose windows may
     also lie in other fragments of that anchor."""
     found = (
         keyed_docs.select(*KEY, F.col(text_col).alias("_text"))
-        .mapInArrow(_cut(w), FRAGMENT)
+        .mapInArrow(_cut(w, crowded_anchors(keyed_docs, text_col, w)), FRAGMENT)
         .repartition(F.coalesce("anchor", F.xxhash64(*KEY, "start")))
         .mapInArrow(_settle(w), FOUND)
     )

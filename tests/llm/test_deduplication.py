@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from cadenza.llm import repeats
 from cadenza.llm.embedding_dedup import near_duplicates as similar_vectors
 from cadenza.llm.simhash_dedup import keep_one_of_each, near_duplicates
 from cadenza.llm.substring_dedup import remove_repeated_passages
@@ -81,6 +82,43 @@ def test_bytes_go_wherever_they_occur_twice(docs):
     assert sum(x[2] for x in want.values()) > 20
 
 
+@pytest.fixture(scope="module")
+def licensed(spark):
+    """Short texts made up for the test, all with one passage in the middle."""
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
+    passage = text(22)
+    return spark.createDataFrame([(i, f"{text(15)} {passage} {text(15)}") for i in range(3000)], "doc_id long, text string").repartition(4)
+
+
+@pytest.mark.parametrize("by_word", [True, False])
+def test_a_passage_in_every_text_is_not_compared_in_one_task(licensed, by_word):
+    w = repeats.Windows(size=20 if by_word else 100, anchor=8 if by_word else 50, longest=64, by_word=by_word, earlier=by_word)
+    keyed = repeats.keyed(licensed, "doc_id", "text")
+    opened = repeats.open_fragments(keyed, "text", repeats.repeated_fragments(keyed, "text", w), w)
+    assert max((r["count"] for r in opened.groupBy("anchor").count().collect()), default=0) < 1000
+
+
+def test_a_passage_in_every_text_goes_but_for_the_first(licensed):
+    texts = {r.doc_id: r.text.encode() for r in licensed.collect()}
+    seen, want = set(), {}
+    for doc, text in sorted(texts.items()):
+        words, gone = text.split(), set()
+        for i in range(len(words) - 19):
+            if (window := tuple(words[i : i + 20])) in seen:
+                gone.update(range(i, i + 20))
+            seen.add(window)
+        want[doc] = len(gone)
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(licensed).collect()} == want
+    count = Counter(t[i : i + 100] for t in texts.values() for i in range(len(t) - 99))
+    for r in remove_repeated_bytes(licensed, length=100).collect():
+        text, gone = texts[r.doc_id], set()
+        for i in range(len(text) - 99):
+            if count[text[i : i + 100]] > 1:
+                gone.update(range(i, i + 100))
+        assert bytes(r.kept) == bytes(b for i, b in enumerate(text) if i not in gone)
+
+
 def _groups(items: dict, linked) -> dict:
     root = {k: k for k in items}
     while True:
