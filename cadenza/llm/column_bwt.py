@@ -36,8 +36,13 @@ class _Column:
 
 def _range_min(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The least value from each ``first`` to each ``last``, both included."""
-    if not len(first):
-        return values[:0]
+    least = np.zeros(len(first), values.dtype)
+    # Most ranges hold a 0 and need no search.
+    zeros = np.cumsum(values == 0, dtype=np.int32)
+    above_zero = np.flatnonzero((zeros[last] == zeros[first]) & (values[first] > 0))
+    if not len(above_zero):
+        return least
+    first, last = first[above_zero], last[above_zero]
     level = np.log2(last - first + 1).astype(np.int64)
     table = [values]
     for k in range(int(level.max())):
@@ -45,13 +50,13 @@ def _range_min(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nd
         table.append(above.copy())
         table[-1][: len(above) - (1 << k)] = np.minimum(above[: len(above) - (1 << k)], above[1 << k :])
     stacked = np.stack(table)
-    return np.minimum(stacked[level, first], stacked[level, last - (1 << level) + 1])
+    least[above_zero] = np.minimum(stacked[level, first], stacked[level, last - (1 << level) + 1])
+    return least
 
 
-def repeated_windows(bodies: list[bytes], counts: np.ndarray, wanted: np.ndarray, size: int) -> np.ndarray:
+def repeated_windows(bodies: list[bytes], counts: np.ndarray, size: int) -> np.ndarray:
     """For each window of ``size`` bytes of each text, in order, whether it
-    also starts anywhere else in the shard, the same text included.  Only
-    ``wanted`` texts are answered for."""
+    also starts anywhere else in the shard, the same text included."""
     stride = max(d for d in range(1, min(40, size) + 1) if size % d == 0)
     rounds = size // stride
     data = np.frombuffer(b"".join(bodies), np.uint8)
@@ -88,4 +93,4 @@ def repeated_windows(bodies: list[bytes], counts: np.ndarray, wanted: np.ndarray
     shared = common >= min(rounds, 65535)
     found = np.zeros(len(text), bool)
     found[old] = shared | np.append(shared[1:], False)
-    return found[arrays.ranges(first, counts)] & np.repeat(wanted, counts)
+    return found[arrays.ranges(first, counts)]

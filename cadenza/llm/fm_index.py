@@ -69,9 +69,9 @@ class FmIndex:
         return self.smaller[symbol] + both[: len(low)], self.smaller[symbol] + both[len(low) :]
 
 
-def matching_windows(bodies: list[bytes], counts: np.ndarray, wanted: np.ndarray, size: int) -> np.ndarray:
+def matching_windows(bodies: list[bytes], counts: np.ndarray, size: int) -> np.ndarray:
     """For each window of ``size`` words of each text, in order, whether it
-    also starts earlier in the shard.  Only ``wanted`` texts are searched.
+    also starts earlier in the shard.
 
     All windows are matched backwards together.  Their matching statistics end
     early: a window leaves as soon as only its own place is left.
@@ -87,7 +87,7 @@ def matching_windows(bodies: list[bytes], counts: np.ndarray, wanted: np.ndarray
     index = FmIndex(text, len(names) + 1, size)
     place = arrays.ranges(begin, counts)
     found = np.zeros(len(place), bool)
-    alive = np.flatnonzero(np.repeat(wanted, counts))
+    alive = np.arange(len(place))
     low, high = np.zeros(len(alive), np.int64), np.full(len(alive), len(text))
     for back in range(size - 1, -1, -1):
         low, high = index.extend(text[place[alive] + back], low, high)

@@ -7,14 +7,14 @@ windows have equal anchors wherever they occur.  Consecutive windows with the
 same anchor form a fragment.  Three passes follow:
 
 1. :func:`repeated_fragments` brings the fragments of each anchor together by
-   hash alone.  Copies of one fragment need no text; only an anchor whose
-   fragments differ, or repeat within themselves, stays open.
+   hash.  The first two copies of a fragment stay open, as do fragments that
+   differ or repeat within themselves; further copies follow the first two.
 2. :func:`open_fragments` cuts the text of those fragments and deals it out by
    anchor, for an index that compares the windows exactly.
 3. :func:`with_ranges` returns the repeated windows to their documents.
 
-Within a task, copies of a fragment are settled before the shuffle, so a group
-of copies sends one row per task and anchor.
+Within a task, third and later copies of a fragment are settled before the
+shuffle, so a group of copies sends two rows per task to its anchor.
 
 A short passage that many documents share, each with its own text around it,
 would gather a different fragment of every such document under one anchor.
@@ -39,15 +39,12 @@ from cadenza.session import save_shared
 @dataclass(frozen=True)
 class Windows:
     """``size`` symbols a window, ``anchor`` symbols an anchor, at most
-    ``longest`` windows in a fragment.  ``earlier``: a window counts as
-    repeated only where it also starts earlier in the corpus; otherwise
-    wherever it has a second occurrence."""
+    ``longest`` windows in a fragment."""
 
     size: int
     anchor: int
     longest: int
     by_word: bool
-    earlier: bool
 
 
 # An anchor is crowded if one in SAMPLE documents hold CROWD different fragments
@@ -110,7 +107,7 @@ def _fragments(symbols: np.ndarray, bounds: np.ndarray, w: Windows, crowded: np.
             dealt.view(np.int64), body.view(np.int64), inner)
 
 
-FRAGMENT = "anchor long, body long, _doc long, _tag int, start int, n int, many boolean, inner boolean"
+FRAGMENT = "anchor long, body long, _doc long, _tag int, start int, n int, inner boolean"
 
 
 def _same_as_before(*columns: np.ndarray) -> np.ndarray:
@@ -121,9 +118,15 @@ def _same_as_before(*columns: np.ndarray) -> np.ndarray:
     return same
 
 
+def _third_or_later(*columns: np.ndarray) -> np.ndarray:
+    same = _same_as_before(*columns)
+    same[1:] &= same[:-1].copy()
+    return same
+
+
 def _cut(w: Windows, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Fragments of each batch.  Of equal fragments only the earliest keeps its
-    anchor and goes on; the later ones are repeats already."""
+    """Fragments of each batch.  Of equal fragments the earliest two keep their
+    anchor and go on; the later ones are repeats already."""
 
     def run(batches):
         for batch in batches:
@@ -140,51 +143,38 @@ def _cut(w: Windows, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
                 anchor, body, doc, tag, start, n, inner = (x[order] for x in (anchor, body, doc, tag, start, n, inner))
                 fresh = ~_same_as_before(anchor, body, doc, tag, start)
                 anchor, body, doc, tag, start, n, inner = (x[fresh] for x in (anchor, body, doc, tag, start, n, inner))
-                later = _same_as_before(anchor, body)
-                many = np.append(later[1:], False) | later if len(later) else later
+                later = _third_or_later(anchor, body)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor, mask=later), pa.array(body), pa.array(doc), pa.array(tag, pa.int32()),
-                     pa.array(start, pa.int32()), pa.array(n, pa.int32()), pa.array(many), pa.array(inner)],
-                    ["anchor", "body", *KEY, "start", "n", "many", "inner"],
+                     pa.array(start, pa.int32()), pa.array(n, pa.int32()), pa.array(inner)],
+                    ["anchor", "body", *KEY, "start", "n", "inner"],
                 )
 
     return run
 
 
-FOUND = "anchor long, _doc long, _tag int, start int, n int, repeated boolean"
-
-
-def _settle(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Repeated fragments, and with their anchor those to compare by text."""
-
-    def run(batches):
-        table = arrays.gather(batches)
-        if table is None:
-            return
-        alone = np.asarray(table.column("anchor").is_null())
-        anchor = np.asarray(table.column("anchor").fill_null(0))
-        body, doc, tag, start, n, many, inner = (
-            np.asarray(table.column(c)) for c in ("body", *KEY, "start", "n", "many", "inner")
-        )
-        del table
-        order = np.lexsort((start, tag, doc, body, anchor, alone))
-        order = order[~_same_as_before(*(x[order] for x in (anchor, body, doc, tag, start, alone)))]
-        anchor, body, doc, tag, start, n, many, inner, alone = (
-            x[order] for x in (anchor, body, doc, tag, start, n, many, inner, alone)
-        )
-        later = _same_as_before(anchor, body, alone) | alone
-        group = np.cumsum(~_same_as_before(anchor, alone)) - 1
-        differs = ((np.bincount(group, ~later) > 1)[group] | inner) & ~later
-        repeated = later.copy()
-        if not w.earlier:
-            repeated |= many | np.append(later[1:] & ~alone[1:], False)
-        keep = repeated | differs
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[keep], mask=~differs[keep]), *(pa.array(x[keep]) for x in (doc, tag, start, n, repeated))],
-            ["anchor", *KEY, "start", "n", "repeated"],
-        )
-
-    return run
+FOUND = "anchor long, _doc long, _tag int, start int, n int"
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated fragments without an anchor, and with it those to compare by text."""
+    table = arrays.gather(batches)
+    if table is None:
+        return
+    alone = np.asarray(table.column("anchor").is_null())
+    anchor = np.asarray(table.column("anchor").fill_null(0))
+    body, doc, tag, start, n, inner = (np.asarray(table.column(c)) for c in ("body", *KEY, "start", "n", "inner"))
+    del table
+    order = np.lexsort((start, tag, doc, body, anchor, alone))
+    order = order[~_same_as_before(*(x[order] for x in (anchor, body, doc, tag, start, alone)))]
+    anchor, body, doc, tag, start, n, inner, alone = (x[order] for x in (anchor, body, doc, tag, start, n, inner, alone))
+    later = _third_or_later(anchor, body, alone) | alone
+    group = np.cumsum(~_same_as_before(anchor, alone)) - 1
+    keep = (np.bincount(group, ~later) > 1)[group] | inner | later
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(anchor[keep], mask=later[keep]), *(pa.array(x[keep]) for x in (doc, tag, start, n))],
+        ["anchor", *KEY, "start", "n"],
+    )
 
 
 def crowded_anchors(keyed_docs: DataFrame, text_col: str, w: Windows) -> np.ndarray:
@@ -201,36 +191,40 @@ def crowded_anchors(keyed_docs: DataFrame, text_col: str, w: Windows) -> np.ndar
 
 
 def repeated_fragments(keyed_docs: DataFrame, text_col: str, w: Windows) -> DataFrame:
-    """Fragments that repeat, and open ones (with an anchor) whose windows may
-    also lie in other fragments of that anchor."""
+    """Fragments that repeat earlier ones, and open ones (with an anchor) whose
+    windows may also lie in other fragments of that anchor."""
     found = (
         keyed_docs.select(*KEY, F.col(text_col).alias("_text"))
         .mapInArrow(_cut(w, crowded_anchors(keyed_docs, text_col, w)), FRAGMENT)
         .repartition(F.coalesce("anchor", F.xxhash64(*KEY, "start")))
-        .mapInArrow(_settle(w), FOUND)
+        .mapInArrow(_settle, FOUND)
     )
     return save_shared(found, "repeats")
 
 
-BODY = "anchor long, _doc long, _tag int, start int, n int, repeated boolean, body binary"
+BODY = "anchor long, _doc long, _tag int, start int, n int, body binary"
 
 
 def _bodies(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
+        seen: set[tuple] = set()  # documents that occur twice are cut once
         for batch in batches:
             out: list[tuple] = []
             for doc, tag, text, spans in zip(*(batch.column(c) for c in (*KEY, "_text", "spans")), strict=True):
+                if (key := (doc.as_py(), tag.as_py())) in seen:
+                    continue
+                seen.add(key)
                 data = text.as_buffer().to_pybytes()
                 symbols = data.split() if w.by_word else data
                 for s in spans.as_py():
                     body = symbols[s["start"] : s["start"] + s["n"] + w.size - 1]
-                    out.append((s["anchor"], doc.as_py(), tag.as_py(), s["start"], s["n"], s["repeated"],
+                    out.append((s["anchor"], *key, s["start"], s["n"],
                                 b" ".join(body) if w.by_word else body))
             if out:
-                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)],
-                    ["anchor", *KEY, "start", "n", "repeated", "body"],
+                    ["anchor", *KEY, "start", "n", "body"],
                 )
 
     return run
@@ -241,15 +235,10 @@ def open_fragments(keyed_docs: DataFrame, text_col: str, found: DataFrame, w: Wi
     spans = (
         found.where("anchor is not null")
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("anchor", "start", "n", "repeated")).alias("spans"))
+        .agg(F.collect_list(F.struct("anchor", "start", "n")).alias("spans"))
     )
     texts = keyed_docs.select(*KEY, F.col(text_col).alias("_text")).where(F.octet_length("_text") >= w.size)
-    return (
-        texts.join(spans, KEY)
-        .mapInArrow(_bodies(w), BODY)
-        .dropDuplicates(["anchor", *KEY, "start"])
-        .repartition("anchor")
-    )
+    return texts.join(spans, KEY).mapInArrow(_bodies(w), BODY).repartition("anchor")
 
 
 RANGE = "_doc long, _tag int, start int, n int"
@@ -258,7 +247,7 @@ RANGE = "_doc long, _tag int, start int, n int"
 def compare(opened: DataFrame, match: Callable[..., np.ndarray], shard_bytes: int) -> DataFrame:
     """The repeated windows among open fragments, as ranges of windows.
 
-    ``match(bodies, counts, wanted)`` gets the fragments of whole anchors, in
+    ``match(bodies, counts)`` gets the fragments of whole anchors, in
     corpus order and up to about ``shard_bytes`` at a time, and returns for
     each window of each fragment whether it is repeated.
     """
@@ -267,7 +256,9 @@ def compare(opened: DataFrame, match: Callable[..., np.ndarray], shard_bytes: in
         table = arrays.gather(batches)
         if table is None:
             return
-        table = table.take(pa.array(np.lexsort([np.asarray(table.column(c)) for c in ("start", "_tag", "_doc", "anchor")])))
+        places = [np.asarray(table.column(c)) for c in ("start", "_tag", "_doc", "anchor")]
+        order = np.lexsort(places)
+        table = table.take(pa.array(order[~_same_as_before(*(x[order] for x in places))]))
         anchor = np.asarray(table.column("anchor"))
         size = np.cumsum([len(b) for b in table.column("body").to_pylist()])
         ends = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(anchor))
@@ -279,8 +270,8 @@ def compare(opened: DataFrame, match: Callable[..., np.ndarray], shard_bytes: in
             # Order by place in the corpus, so that a smaller position is earlier.
             part = table.slice(first, last - first)
             part = part.take(pa.array(np.lexsort([np.asarray(part.column(c)) for c in ("start", "_tag", "_doc")])))
-            doc, tag, start, n, done = (np.asarray(part.column(c)) for c in (*KEY, "start", "n", "repeated"))
-            hit = match(part.column("body").to_pylist(), n.astype(np.int64), ~done)
+            doc, tag, start, n = (np.asarray(part.column(c)) for c in (*KEY, "start", "n"))
+            hit = match(part.column("body").to_pylist(), n.astype(np.int64))
             first = last
             # Runs of repeated windows within one fragment become one range.
             owner = np.repeat(np.arange(len(n)), n)
@@ -300,7 +291,7 @@ def compare(opened: DataFrame, match: Callable[..., np.ndarray], shard_bytes: in
 def with_ranges(keyed_docs: DataFrame, found: DataFrame, compared: DataFrame) -> DataFrame:
     """Every document with ``_ranges``, its repeated windows (null: none)."""
     ranges = (
-        found.where("repeated").select(*KEY, "start", "n").union(compared)
+        found.where("anchor is null").select(*KEY, "start", "n").union(compared)
         .groupBy(*KEY).agg(F.collect_list(F.struct("start", "n")).alias("_ranges"))
     )
     return keyed_docs.join(ranges, KEY, "left")

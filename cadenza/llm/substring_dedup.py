@@ -57,7 +57,7 @@ def remove_repeated_passages(
     the same result; rows without an id come first in the corpus order.  Other
     columns pass through; older ones named like the counts are replaced.
     """
-    w = repeats.Windows(size=window, anchor=max(1, 2 * window // 5), longest=64, by_word=True, earlier=True)
+    w = repeats.Windows(size=window, anchor=max(1, 2 * window // 5), longest=64, by_word=True)
     names = [c for c in docs.columns if c.lower() not in (text_col.lower(), "n_words", "n_removed")]
     numbered = docs.select(
         *[docs[c].alias(f"c{i}") for i, c in enumerate(names)], docs[id_col].alias("_id"), docs[text_col].alias("_text")

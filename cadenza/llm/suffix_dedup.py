@@ -51,7 +51,7 @@ def remove_repeated_bytes(
     as one document and get the same result.  Other columns of ``docs``,
     whatever their names, are not read.
     """
-    w = repeats.Windows(size=length, anchor=max(1, length // 2), longest=length, by_word=False, earlier=False)
+    w = repeats.Windows(size=length, anchor=max(1, length // 2), longest=length, by_word=False)
     docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     docs = repeats.keyed(docs, "_id", "_text")
     found = repeats.repeated_fragments(docs, "_text", w)

@@ -93,12 +93,22 @@ def licensed(spark):
 
 @pytest.mark.parametrize("by_word", [True, False])
 def test_a_passage_in_every_text_is_not_compared_in_one_task(licensed, by_word):
-    w = repeats.Windows(size=20 if by_word else 100, anchor=8 if by_word else 50, longest=64, by_word=by_word, earlier=by_word)
+    w = repeats.Windows(size=20 if by_word else 100, anchor=8 if by_word else 50, longest=64, by_word=by_word)
     keyed = repeats.keyed(licensed, "doc_id", "text")
     opened = repeats.open_fragments(keyed, "text", repeats.repeated_fragments(keyed, "text", w), w)
     assert max((r["count"] for r in opened.groupBy("anchor").count().collect()), default=0) < 1000
 
 
+def test_the_first_two_copies_are_compared_by_text(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    copies = spark.createDataFrame([(i, text) for i in range(9)], "doc_id long, text string").repartition(3)
+    w = repeats.Windows(size=20, anchor=8, longest=64, by_word=True)
+    keyed = repeats.keyed(copies, "doc_id", "text")
+    opened = repeats.open_fragments(keyed, "text", repeats.repeated_fragments(keyed, "text", w), w)
+    windows = Counter((r["_doc"], r.start + i) for r in opened.collect() for i in range(r.n))
+    assert windows == Counter((doc, i) for doc in (0, 1) for i in range(41))
+
+
 def test_a_passage_in_every_text_goes_but_for_the_first(licensed):
     texts = {r.doc_id: r.text.encode() for r in licensed.collect()}
     seen, want = set(), {}
