@@ -121,12 +121,14 @@ def _viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 def label_words(
     model: LanguageModel, data: np.ndarray, offsets: np.ndarray, penalty: float = SWITCH_PENALTY
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The language number of each word, which words have letters, and each
-    text's first word with one bound more."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The language number of each word, which words have letters, which of
+    them a learned language can write, and each text's first word with one
+    bound more."""
     starts, _, bounds = arrays.words(data, offsets)
     if not len(starts) or not model.languages:
-        return np.zeros(len(starts), np.int64), np.zeros(len(starts), bool), bounds
+        none = np.zeros(len(starts), bool)
+        return np.zeros(len(starts), np.int64), none, none, bounds
     keys = _triples(data, offsets)
     keys_in_gaps = _PLAIN[data] == 0x20
     scripts = np.bitwise_or.reduceat(_SCRIPT[data], starts)
@@ -157,7 +159,7 @@ def label_words(
         gain[has] = np.maximum(gain[has], np.maximum.reduceat(rise, bounds[:-1][has]))
     for i in np.flatnonzero(gain > penalty):
         path[bounds[i] : bounds[i + 1]] = _viterbi(scores[bounds[i] : bounds[i + 1]], penalty)
-    return path, scripts > 0, bounds
+    return path, scripts > 0, (scripts > 0) & possible, bounds
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -166,7 +168,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     runs of words in one language (language, first word, words).
 
     Null texts and texts without a letter get ``und``, the score 0 and no
-    spans.  Columns of these names are replaced; rows are kept as they are.
+    spans.  Words in a script of no learned language count for none, so a text
+    of such words alone also has the score 0 and no spans.  Columns of these names are replaced; rows are kept as they are.
     """
     made = ["lang_pred", "lang_score", "lang_spans"]
     kept = [c for c in docs.columns if c.lower() not in made]
@@ -175,11 +178,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         names = [*model.languages, UNKNOWN]
         for batch in batches:
             for a, b, data, offsets in arrays.chunks(batch.column("source")):
-                path, lettered, bounds = label_words(model, data, offsets)
+                path, lettered, writable, bounds = label_words(model, data, offsets)
                 count = np.diff(bounds)
                 text = np.repeat(np.arange(b - a), count)
-                votes = np.bincount(text[lettered] * len(names) + path[lettered], minlength=(b - a) * len(names)).reshape(b - a, -1)
-                total = votes.sum(axis=1)
+                votes = np.bincount(text[writable] * len(names) + path[writable], minlength=(b - a) * len(names)).reshape(b - a, -1)
+                total = np.bincount(text[lettered], minlength=b - a)
                 best = np.where(total > 0, votes.argmax(axis=1), len(names) - 1)
                 score = np.where(total > 0, votes.max(axis=1) / np.maximum(total, 1), 0.0)
                 for i in np.flatnonzero((total == 0) & (np.diff(offsets) > 0)):
@@ -187,7 +190,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                     if model.languages and any(map(str.isalpha, data[offsets[i] : offsets[i + 1]].tobytes().decode())):
                         best[i] = 0
                 opens = np.flatnonzero((np.diff(path, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-                opens = opens[total[text[opens]] > 0]
+                opens = opens[votes.any(axis=1)[text[opens]]]
                 ends = np.minimum(np.append(opens[1:], len(path)), bounds[text[opens] + 1])
                 spans = pa.StructArray.from_arrays(
                     [pa.array([names[i] for i in path[opens]], pa.string()), pa.array(opens - bounds[text[opens]], pa.int32()),

@@ -26,6 +26,15 @@ def test_language_of_held_out_texts(spark, data_dir):
     assert got[5].lang_pred in model.languages
 
 
+def test_scripts_of_no_learned_language_score_low(spark):
+    learned = [(i, "the house is green " * 3, "en") for i in range(5)] + [(i, "das Haus ist grün " * 3, "de") for i in range(5, 10)]
+    model = language_id.train(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    texts = [(1, "Москва большой город"), (2, "漢字 漢字"), (3, "das Haus ist Москва"), (4, "das Haus")]
+    got = {r.doc_id: r for r in language_id.identify(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert [got[i].lang_score for i in (1, 2, 3, 4)] == [0, 0, 0.75, 1]
+    assert not got[1].lang_spans and got[3].lang_pred == "de"
+
+
 def test_items_are_found_with_edits_up_to_the_limit(spark):
     rng = random.Random(7)
     items = [(i, " ".join(f"q{rng.randrange(400)}" for _ in range(rng.randrange(12, 50)))) for i in range(30)] + [(90, None), (91, "")]
