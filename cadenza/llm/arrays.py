@@ -111,6 +111,17 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return RangeHash(byte_symbols(data)).of(starts, ends)
 
 
+def word_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for each word; two words have the same if their bytes are equal."""
+    lengths = ends - starts
+    letters = data[ranges(starts, lengths)]
+    bounds = np.append(0, np.cumsum(lengths))
+    kind = pa.large_binary() if bounds[-1] > 2**31 - 1 else pa.binary()
+    bounds = bounds.astype(np.int64 if kind == pa.large_binary() else np.int32)
+    words = pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+    return np.asarray(words.dictionary_encode().indices, np.int64)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` consecutive values."""
     span = 1
