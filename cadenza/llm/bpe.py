@@ -12,6 +12,7 @@ import json
 import re
 import unicodedata
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,6 +40,7 @@ _KIND = np.array([
 
 NO_MERGE = np.iinfo(np.int64).max
 KNOWN_PIECES = 400_000
+DECODED_ROWS = 500  # documents decoded at a time
 
 
 class WordBpe:
@@ -51,7 +53,9 @@ class WordBpe:
         model = rules["model"]
         if model["type"] != "BPE" or not model["end_of_word_suffix"] or rules["decoder"] is not None:
             raise ValueError("not a BPE vocabulary with word ends and plain tokens")
-        library = Tokenizer.from_str(content)
+        # The library only splits texts here and needs no vocabulary for it.
+        bare = rules | {"added_tokens": [], "post_processor": None, "model": model | {"vocab": {}, "merges": [], "unk_token": None}}
+        library = Tokenizer.from_str(json.dumps(bare))
         self.normalize = library.normalizer.normalize_str
         self.split = library.pre_tokenizer.pre_tokenize_str
         vocabulary, end = model["vocab"], model["end_of_word_suffix"]
@@ -60,9 +64,6 @@ class WordBpe:
         self.final = np.array([vocabulary[x + end] for x in BYTE_LETTERS], np.int64)
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        names = vocabulary | self.special
-        self.tokens = np.empty(max(names.values()) + 1, object)
-        self.tokens[list(names.values())] = list(names)
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         left, right, merged = (
             np.array([vocabulary[x] for x in column], np.int64)
@@ -202,22 +203,43 @@ def _vocabulary(content: str) -> WordBpe:
     return WordBpe(content)
 
 
-def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
+@lru_cache(2)
+def _token_texts(content: str) -> np.ndarray:
+    """The text of each token id; None for ids that have none."""
+    rules = json.loads(content)
+    names = rules["model"]["vocab"] | {t["content"]: t["id"] for t in rules["added_tokens"]}
+    texts = np.empty(max(names.values()) + 1, object)
+    texts[list(names.values())] = list(names)
+    return texts
+
+
+def _decoded(texts: np.ndarray, ids: np.ndarray) -> str:
+    known = texts[ids[(ids >= 0) & (ids < len(texts))]]
+    return " ".join([t for t in known.tolist() if t is not None])
 
 
-def _appended(df: DataFrame, source: str, name: str, run, kind: str) -> DataFrame:
-    """``df`` and the column ``name`` that ``run`` makes of ``source``; an
-    older column of that name is replaced."""
-    kept = [c for c in df.columns if c.lower() != name.lower()]
+def _with(batch: pa.RecordBatch, *values: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, *values], [*batch.schema.names, *(f"made{i}" for i in range(len(values)))])
+
+
+def _appended(df: DataFrame, source: str, run, kinds: dict[str, str]) -> DataFrame:
+    """``df`` and the columns that ``run`` makes of ``source``, by name and
+    type; older columns of these names are replaced."""
+    new = [name.lower() for name in kinds]
+    kept = [c for c in df.columns if c.lower() not in new]
     numbered = df.select(*[df[c].alias(f"c{i}") for i, c in enumerate(kept)], df[source].alias("source"))
-    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in numbered.schema), f"made {kind}"])
-    made = numbered.mapInArrow(run, schema)
-    return made.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(kept)], F.col("made").alias(name))
+    made = [f"made{i} {kind}" for i, kind in enumerate(kinds.values())]
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in numbered.schema), *made])
+    return numbered.mapInArrow(run, schema).select(
+        *[F.col(f"c{i}").alias(c) for i, c in enumerate(kept)], *[F.col(f"made{i}").alias(name) for i, name in enumerate(kinds)]
+    )
 
 
-def encode_texts(docs: DataFrame, vocabulary_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text as ``array<int>``.
+def encode_texts(
+    docs: DataFrame, vocabulary_file: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
+    """``docs`` with the token ids of each whole text as ``array<int>``, and in
+    ``decoded_col``, if named, the text that they decode to.
 
     The ids are those of the ``tokenizers`` library without added special
     tokens, truncation or padding; special tokens written out in a text are
@@ -228,12 +250,16 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text_col: str = "text",
 
     def run(batches):
         bpe = _vocabulary(content)
+        texts = _token_texts(content) if decoded_col else None
         for batch in batches:
             for a, b, data, offsets in arrays.chunks(batch.column("source")):
                 ids, bounds = bpe.encode(data, offsets)
-                yield _with(batch.slice(a, b - a), "made", pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
+                made = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
+                if decoded_col:
+                    made.append(pa.array([_decoded(texts, ids[i:j]) for i, j in pairwise(bounds.tolist())], pa.string()))
+                yield _with(batch.slice(a, b - a), *made)
 
-    return _appended(docs, text_col, ids_col, run, "array<int>")
+    return _appended(docs, text_col, run, {ids_col: "array<int>"} | ({decoded_col: "string"} if decoded_col else {}))
 
 
 def decode_ids(docs: DataFrame, vocabulary_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -243,13 +269,11 @@ def decode_ids(docs: DataFrame, vocabulary_file: str, ids_col: str = "ids", text
     content = Path(vocabulary_file).read_text(encoding="utf-8")
 
     def run(batches):
-        tokens = _vocabulary(content).tokens
+        texts = _token_texts(content)
         for batch in batches:
-            out = []
-            for ids in batch.column("source"):
-                ids = np.asarray(ids.values.drop_null(), np.int64) if ids.is_valid else np.zeros(0, np.int64)
-                known = tokens[ids[(ids >= 0) & (ids < len(tokens))]]
-                out.append(" ".join([t for t in known.tolist() if t is not None]))
-            yield _with(batch, "made", pa.array(out, pa.string()))
-
-    return _appended(docs, ids_col, text_col, run, "string")
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                found = [np.asarray(ids.values.drop_null(), np.int64) if ids.is_valid else np.zeros(0, np.int64) for ids in part.column("source")]
+                yield _with(part, pa.array([_decoded(texts, ids) for ids in found], pa.string()))
+
+    return _appended(docs, ids_col, run, {text_col: "string"})

@@ -16,22 +16,39 @@ import tempfile
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cadenza.llm import arrays
 
 
 class _Column:
-    """An array in a file, read and rewritten in sequence."""
+    """An array in a file, read and rewritten from start to end."""
 
     def __init__(self, path: Path, values: np.ndarray) -> None:
-        self.path, self.type = path, values.dtype
+        self.file, self.type = path.open("w+b", buffering=0), values.dtype
         self.write(values)
 
     def read(self) -> np.ndarray:
-        return np.fromfile(self.path, self.type)
+        values = np.empty(self.length, self.type)
+        self.file.seek(0)
+        self.file.readinto(values)
+        return values
 
-    def write(self, values: np.ndarray) -> None:
-        values.astype(self.type, copy=False).tofile(self.path)
+    def write(self, *parts: np.ndarray) -> None:
+        self.length = sum(map(len, parts))
+        self.file.seek(0)
+        for values in parts:
+            self.file.write(values.astype(self.type, copy=False))
+
+
+def _block_numbers(data: np.ndarray, stride: int) -> np.ndarray:
+    """A number from 1 on for the block of ``stride`` bytes at each place; two
+    blocks have the same if their bytes are equal."""
+    blocks = np.ascontiguousarray(sliding_window_view(data, stride)) if len(data) >= stride else np.zeros((0, stride), np.uint8)
+    named = pa.Array.from_buffers(pa.binary(stride), len(blocks), [None, pa.py_buffer(blocks)]).dictionary_encode()
+    kind = np.uint16 if len(named.dictionary) < (1 << 16) - 1 else np.uint32
+    return np.asarray(named.indices).astype(kind) + kind(1)
 
 
 def _range_min(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -62,11 +79,8 @@ def repeated_windows(bodies: list[bytes], counts: np.ndarray, size: int) -> np.n
     data = np.frombuffer(b"".join(bodies), np.uint8)
     lengths = np.array([len(b) for b in bodies])
     begins = np.cumsum(lengths) - lengths
-    # Blocks are numbered; 0 stands before a text.  Any order of the numbers
-    # brings equal suffixes together.
-    blocks = arrays.RangeHash(arrays.byte_symbols(data)).rolling(stride)
-    names, numbers = np.unique(blocks, return_inverse=True)
-    numbers = (numbers + 1).astype(np.uint16 if len(names) < (1 << 16) - 1 else np.uint32)
+    # 0 stands before a text.  Any order of the numbers brings equal suffixes together.
+    numbers = _block_numbers(data, stride)
     # One place more in each text, for the suffix after its last byte.
     first = begins + np.arange(len(bodies))
     text = np.repeat(np.arange(len(bodies)), lengths + 1)
@@ -87,8 +101,8 @@ def repeated_windows(bodies: list[bytes], counts: np.ndarray, size: int) -> np.n
             alike = np.flatnonzero(symbol[1:] == symbol[:-1]) + 1
             longer = np.zeros(len(order), np.uint16)
             longer[alike] = np.minimum(_range_min(common, order[alike - 1] + 1, order[alike]), 65534) + 1
-            suffixes.write(np.concatenate([empty, old[order] - stride]))
-            prefixes.write(np.concatenate([np.zeros(len(empty), np.uint16), longer]))
+            suffixes.write(empty, old[order] - stride)
+            prefixes.write(np.zeros(len(empty), np.uint16), longer)
         old, common = suffixes.read(), prefixes.read()
     shared = common >= min(rounds, 65535)
     found = np.zeros(len(text), bool)

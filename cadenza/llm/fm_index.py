@@ -12,6 +12,10 @@ import numpy as np
 from cadenza.llm import arrays
 
 
+AT_ONCE = 1 << 14  # ranks found together, so that they stay in the processor's cache
+BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
 class WaveletTree:
     """Ranks in a sequence of small integers, level by level."""
 
@@ -34,12 +38,18 @@ class WaveletTree:
 
     def rank(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before each position."""
+        found = np.empty(len(position), np.int64)
+        for first in range(0, len(position), AT_ONCE):
+            part = slice(first, first + AT_ONCE)
+            found[part] = self._rank(symbol[part], position[part])
+        return found
+
+    def _rank(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
         for level, packed, before, zeros in self.levels:
             block = position >> 6
-            mask = (np.uint64(1) << (position & 63).astype(np.uint64)) - np.uint64(1)
-            ones = before[block] + np.bitwise_count(packed[block] & mask)
-            position = np.where((symbol >> level) & 1, zeros + ones, position - ones)
-        return position - self.base[symbol]
+            ones = before.take(block) + np.bitwise_count(packed.take(block) & BELOW.take(position & 63))
+            position = np.where(symbol & (1 << level), zeros + ones, position - ones)
+        return position - self.base.take(symbol)
 
 
 class FmIndex:
@@ -60,8 +70,8 @@ class FmIndex:
             rank[order] = np.cumsum(np.append(False, np.diff(pair[order]) != 0))
             span *= 2
         self.tree = WaveletTree(text[self.suffixes - 1], symbols)
-        counts = np.bincount(text, minlength=symbols)
-        self.smaller = np.cumsum(counts) - counts
+        self.counts = np.bincount(text, minlength=symbols)
+        self.smaller = np.cumsum(self.counts) - self.counts
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes that start with each symbol and go on as before."""
@@ -79,18 +89,19 @@ def matching_windows(bodies: list[bytes], counts: np.ndarray, size: int) -> np.n
     joined = b"".join(bodies)
     offsets = np.cumsum([0, *map(len, bodies)])
     starts, ends, bounds = arrays.words(np.frombuffer(joined, np.uint8), offsets)
-    hashes = arrays.word_hashes(np.frombuffer(joined, np.uint8), starts, ends)
-    names, numbers = np.unique(hashes, return_inverse=True)
+    numbers = arrays.word_numbers(np.frombuffer(joined, np.uint8), starts, ends)
     # One separator, numbered 0, after each text.
-    text = np.insert(numbers.astype(np.int64) + 1, bounds[1:], 0)
+    text = np.insert(numbers + 1, bounds[1:], 0)
     begin = bounds[:-1] + np.arange(len(bodies))
-    index = FmIndex(text, len(names) + 1, size)
+    index = FmIndex(text, int(text.max()) + 1, size)
     place = arrays.ranges(begin, counts)
     found = np.zeros(len(place), bool)
     alive = np.arange(len(place))
-    low, high = np.zeros(len(alive), np.int64), np.full(len(alive), len(text))
+    last = text[place + size - 1]
+    low, high = index.smaller[last], index.smaller[last] + index.counts[last]
     for back in range(size - 1, -1, -1):
-        low, high = index.extend(text[place[alive] + back], low, high)
+        if back < size - 1:
+            low, high = index.extend(text[place[alive] + back], low, high)
         more = high - low > 1
         alive, low, high = alive[more], low[more], high[more]
         if not len(alive):

@@ -34,6 +34,7 @@ SCRIPTS = {
 _SCRIPT = np.zeros(256, np.uint8)
 for _bit, _leads in enumerate(SCRIPTS.values()):
     _SCRIPT[_leads] = 1 << _bit
+_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])  # without those of four bytes
 _PLAIN = np.arange(256, dtype=np.uint32)
 _PLAIN[ord("A") : ord("Z") + 1] += 32
 _PLAIN[0x09:0x0E] = 0x20
@@ -49,6 +50,18 @@ class LanguageModel:
     scripts: np.ndarray
 
 
+def _scripts(data: np.ndarray) -> np.ndarray:
+    """The script of the letter that begins at each byte, as a bit; 0 for none.
+    Signs and digits that share a first byte with letters have none."""
+    scripts = _SCRIPT[data]
+    at = np.flatnonzero((scripts > 0) & (data >= 0xC0))
+    ahead = np.append(data, [0, 0]).astype(np.int64) & 0x3F
+    lead = data[at].astype(np.int64)
+    code = np.where(lead < 0xE0, (lead & 0x1F) << 6 | ahead[at + 1], (lead & 0x0F) << 12 | ahead[at + 1] << 6 | ahead[at + 2])
+    scripts[at[~_LETTER[code]]] = 0
+    return scripts
+
+
 def _triples(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A number below 65,536 for each byte with the two before it."""
     plain = _PLAIN[data]
@@ -74,10 +87,10 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     def count(batches):
         for batch in batches:
             for a, b, data, offsets in arrays.chunks(batch.column("text")):
-                keys = _triples(data, offsets)
+                keys, script = _triples(data, offsets), _scripts(data)
                 for lang, i, j in zip(batch.column("lang").slice(a, b - a).to_pylist(), offsets[:-1], offsets[1:], strict=True):
                     made = np.bincount(keys[i:j][_PLAIN[data[i:j]] != 0x20], minlength=1 << 16)
-                    scripts = np.bincount(_SCRIPT[data[i:j]], minlength=256)
+                    scripts = np.bincount(script[i:j], minlength=256)
                     where = np.flatnonzero(made)
                     seen = 1 << np.arange(8)
                     yield pa.RecordBatch.from_arrays(
@@ -131,7 +144,7 @@ def label_words(
         return np.zeros(len(starts), np.int64), none, none, bounds
     keys = _triples(data, offsets)
     keys_in_gaps = _PLAIN[data] == 0x20
-    scripts = np.bitwise_or.reduceat(_SCRIPT[data], starts)
+    scripts = np.bitwise_or.reduceat(_scripts(data), starts)
     scores = np.empty((len(starts), len(model.languages)), np.float32)
     for k, table in enumerate(model.scores):
         values = table[keys]
@@ -169,7 +182,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     Null texts and texts without a letter get ``und``, the score 0 and no
     spans.  Words in a script of no learned language count for none, so a text
-    of such words alone also has the score 0 and no spans.  Columns of these names are replaced; rows are kept as they are.
+    of such words alone also has the score 0 and no spans.  Columns of these
+    names are replaced; rows are kept as they are.
     """
     made = ["lang_pred", "lang_score", "lang_spans"]
     kept = [c for c in docs.columns if c.lower() not in made]

@@ -99,8 +99,7 @@ def token_ids(spark: SparkSession, path: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the
     text they decode to."""
     docs = _table(spark, path, "documents").select("doc_id", "text")
-    ids = bpe.encode_texts(docs, vocabulary_file()).select("doc_id", "ids")
-    return bpe.decode_ids(ids, vocabulary_file()).select(
+    return bpe.encode_texts(docs, vocabulary_file(), decoded_col="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -18,8 +18,9 @@ shuffle, so a group of copies sends two rows per task to its anchor.
 
 A short passage that many documents share, each with its own text around it,
 would gather a different fragment of every such document under one anchor.
-:func:`crowded_anchors` finds these anchors in a sample.  Their fragments are
-cut into single windows, dealt out by a hash of the whole window instead.
+:func:`crowded_anchors` marks these anchors in a table of fixed size.  Their
+fragments are cut into single windows, dealt out by a hash of the whole window
+instead; so are those of a few others that share their place in the table.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ class Windows:
 # of it.  One that slips through has rarely more than 20 * SAMPLE fragments.
 SAMPLE = 50
 CROWD = 8
+PLACES = 1 << 22
 
 # A document is known by its id and a hash of its text, so rows that repeat an
 # id, or have none, stay apart unless they are equal throughout.
@@ -63,10 +65,16 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _marked(crowded: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Whether the bit of each anchor's place is set."""
+    place = (anchors & np.uint64(PLACES - 1)).astype(np.int64)
+    return (crowded[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def _fragments(symbols: np.ndarray, bounds: np.ndarray, w: Windows, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text number, first window, windows, anchor and body hash of each
-    fragment, and whether its anchor occurs twice within it.  Windows with a
-    ``crowded`` anchor stand alone and have a hash of their own for anchor."""
+    fragment, and whether its anchor occurs twice within it.  Windows whose
+    anchor is marked in ``crowded`` stand alone, with a hash of their own for anchor."""
     counts = np.diff(bounds) - w.size + 1
     has = counts > 0
     if not has.any():
@@ -87,7 +95,7 @@ def _fragments(symbols: np.ndarray, bounds: np.ndarray, w: Windows, crowded: np.
     starts = np.flatnonzero(begins)
     text = np.searchsorted(first, starts, "right") - 1
     lengths = np.minimum(np.append(starts[1:], len(anchors)), stop[text]) - starts
-    alone = np.isin(anchors[starts].view(np.int64), crowded)
+    alone = _marked(crowded, anchors[starts])
     longest = np.where(alone, 1, w.longest)
     pieces = -(-lengths // longest)
     if (pieces > 1).any():
@@ -178,16 +186,20 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def crowded_anchors(keyed_docs: DataFrame, text_col: str, w: Windows) -> np.ndarray:
-    """Anchors with too many different fragments for one task."""
+    """Anchors with too many different fragments for one task, as one bit for
+    each of ``PLACES`` places, half a megabyte at any size of the corpus."""
     found = (
         keyed_docs.where(F.pmod(F.xxhash64(*KEY), F.lit(SAMPLE)) == 0)
         .select(*KEY, F.col(text_col).alias("_text"))
-        .mapInArrow(_cut(w, np.zeros(0, np.int64)), FRAGMENT)
+        .mapInArrow(_cut(w, np.zeros(PLACES // 8, np.uint8)), FRAGMENT)
         .where("anchor is not null")
         .groupBy("anchor").agg(F.countDistinct("body").alias("bodies"))
         .where(F.col("bodies") >= CROWD)
     )
-    return np.asarray(found.select("anchor").toArrow().column("anchor"), np.int64)
+    places = found.select(F.col("anchor").bitwiseAND(PLACES - 1).cast("int").alias("place")).distinct().toArrow().column("place")
+    marks = np.zeros(PLACES, np.uint8)
+    marks[np.asarray(places, np.int64)] = 1
+    return np.packbits(marks, bitorder="little")
 
 
 def repeated_fragments(keyed_docs: DataFrame, text_col: str, w: Windows) -> DataFrame:

@@ -164,16 +164,22 @@ def train(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", lang_col: str = "lang"
 ) -> ToxicityModel:
     """Learn from about ``TRAINING_TEXTS`` texts of each class, chosen by a hash
-    of their ids.  ``lang_col`` only teaches how to tell languages apart."""
+    of their ids.  ``lang_col`` only teaches how to tell languages apart.
+
+    If all labelled texts are of one class, every text gets its score, 0 or 1;
+    without labelled texts every score is 0."""
     languages = language_id.train(docs, id_col, text_col, lang_col)
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("toxic"))
     sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, TRAINING_TEXTS / sizes.get(1, 1)).otherwise(TRAINING_TEXTS / sizes.get(0, 1))
     chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
-    sample = docs.select(id_col, F.col(text_col).alias("text")).where("text is not null").join(chosen, id_col).orderBy(id_col).select("text", "toxic").toArrow().combine_chunks()
+    # The chosen ids are few at any size of the corpus, so no text is shuffled to meet them.
+    texts = docs.select(id_col, F.col(text_col).alias("text")).where("text is not null")
+    sample = texts.join(F.broadcast(chosen), id_col).orderBy(id_col).select("text", "toxic").toArrow().combine_chunks()
     toxic = np.asarray(sample.column("toxic"), np.int64)
     if len(np.unique(toxic)) < 2:
-        raise ValueError("both classes must have labelled texts")
+        certain = 1000.0 if toxic.any() else -1000.0
+        return ToxicityModel(np.zeros(0, np.int64), [], np.zeros(0), certain, languages, np.zeros(max(1, len(languages.languages))))
     words: list[np.ndarray] = []
     language = []
     for _, _, data, offsets in arrays.chunks(sample.column("text")):

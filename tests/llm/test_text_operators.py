@@ -35,6 +35,14 @@ def test_scripts_of_no_learned_language_score_low(spark):
     assert not got[1].lang_spans and got[3].lang_pred == "de"
 
 
+def test_signs_and_digits_are_no_letters(spark):
+    model = language_id.train(spark.createDataFrame([(1, "das Haus ist grün", "de"), (2, "la casa es verde", "es")], "doc_id long, text string, lang string"))
+    texts = ["3 × 4 = 12", "。、「」", "١٢٣", "÷", "\u2026 😀", "é", "𝒜"]
+    found = language_id.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in found] == [not any(map(str.isalpha, t)) for t in texts]
+    assert all(r.lang_score == 0 and not r.lang_spans for r in found[:5])
+
+
 def test_items_are_found_with_edits_up_to_the_limit(spark):
     rng = random.Random(7)
     items = [(i, " ".join(f"q{rng.randrange(400)}" for _ in range(rng.randrange(12, 50)))) for i in range(30)] + [(90, None), (91, "")]
@@ -60,10 +68,11 @@ def test_token_ids_equal_the_library(spark, data_dir):
     odd = ["", None, " \n", "a" * 3001, "It's we'll ΣΑΣ İI 漢字 é 👩‍👧 x\u0085y \x1c z", "end<|endoftext|>of <|startoftext|>", "!!'s 1234"]
     docs = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")).select("doc_id", "text")
     docs = docs.union(spark.createDataFrame(list(enumerate(odd, 10**6)), "doc_id long, text string"))
-    for r in bpe.decode_ids(bpe.encode_texts(docs, vocabulary_file()), vocabulary_file()).collect():
+    made = bpe.encode_texts(docs, vocabulary_file(), decoded_col="at_once")
+    for r in bpe.decode_ids(made, vocabulary_file()).collect():
         want = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == want, r.doc_id
-        assert r.decoded == library.decode(want, skip_special_tokens=False)
+        assert r.decoded == r.at_once == library.decode(want, skip_special_tokens=False)
 
 
 PAGE = """<html><head><title>x</title><style>p{{}}</style></head><body><header>Site</header><nav><a>Home</a></nav>
@@ -122,3 +131,12 @@ def test_shards_are_even_and_stable(spark):
     assert len(counts) == 10 and sum(counts) == 5000 and max(counts) < 2 * min(counts)
     with pytest.raises(ValueError):
         sharding.lookup_table(names, 1000)
+
+
+def test_toxicity_without_two_classes(spark):
+    docs = spark.createDataFrame([(1, "a b", "en"), (2, None, None), (3, "c", "de")], "doc_id long, text string, lang string")
+    for labels, want in (([], 0), ([(1, 1), (3, 1), (2, None)], 1), ([(1, 0)], 0)):
+        model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert [round(r.score, 6) for r in toxicity.score(docs, model).collect()] == [want] * 3
+    empty = toxicity.train(docs.where("false"), spark.createDataFrame([], "doc_id long, toxic int"))
+    assert toxicity.score(docs.where("false"), empty).count() == 0
