@@ -15,11 +15,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.plans import (
+    anomalies,
     approx,
+    buyer_sketches,
     catalog,
     customers,
     dashboards,
+    discovery,
     geography,
+    identity,
     marketing,
     mining,
     models,
@@ -31,7 +35,7 @@ from cadenza.plans import (
 )
 from cadenza.plans.batch import analysis_batch as run_batch
 from cadenza.session import fresh_dir
-from cadenza.streaming import running_totals
+from cadenza.streaming import running_totals, sessions
 from cadenza.sources.store import Store, load_store
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -120,6 +124,22 @@ no_recent_purchase = _dated_job(retention.no_recent_purchase)
 lapsed_customers = _dated_job(retention.lapsed_customers)
 risk_profile = _dated_job(retention.risk_profile)
 inactive_customers = _dated_job(retention.inactive_customers)
+time_to_next_purchase = _dated_job(retention.time_to_next_purchase)
+win_back_offers = _dated_job(retention.win_back_offers)
+
+
+def duplicate_shoppers(spark: SparkSession, path: str) -> DataFrame:
+    return identity.duplicate_shoppers(load_store(spark, path).shopper)
+
+
+def buyers_any_period(spark: SparkSession, path: str) -> DataFrame:
+    """Buyers in the twelve months up to each of the last 24; the summaries of
+    the invoices are saved by the first run, see work_dir."""
+    folder = work_dir(spark, "buyers")
+    buyer_sketches.add_invoices(load_store(spark, path).invoice, folder, "initial")
+    periods = buyer_sketches.years_to_each_month(report_as_of(spark) or dt.date.today())
+    return buyer_sketches.buyers_in_periods(spark, folder, periods)
+
 
 # Sales trends and catalog.
 monthly_revenue = _job(trends.monthly_revenue)
@@ -143,6 +163,7 @@ refund_lines = _job(trends.refund_lines)
 invoice_total_check = _job(quality.invoice_total_check)
 orphan_references = _job(quality.orphan_references)
 duplicate_lines = _job(quality.duplicate_lines)
+column_profile = _job(quality.column_profile)
 
 # Store loading and schema change.
 store_load = _job(catalog.store_load)
@@ -154,11 +175,17 @@ promotion_impact = _job(marketing.promotion_impact)
 new_label_albums = _dated_job(marketing.new_label_albums)
 payment_preferences = _job(marketing.payment_preferences)
 customer_age_gender = _dated_job(marketing.customer_age_gender)
+last_promotion_before_purchase = _job(marketing.last_promotion_before_purchase)
 
 # Tables behind dashboards.
 sales_fact = _job(dashboards.sales_fact)
 sales_cube = _job(dashboards.sales_cube)
 inventory_abc = _job(dashboards.inventory_abc)
+revenue_anomalies = _job(anomalies.revenue_anomalies)
+
+# Paths through the catalog.
+album_influence = _job(discovery.album_influence)
+genre_paths = _job(discovery.genre_paths)
 
 
 def genre_sales_forecast(spark: SparkSession, path: str) -> DataFrame:
@@ -199,6 +226,10 @@ def streaming_track_sales(spark: SparkSession, path: str) -> DataFrame:
     return running_totals.run_to_completion(spark, total, path, work_dir(spark, "track_sales"))
 
 
+def purchase_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return sessions.follow_sessions(spark, path, work_dir(spark, "purchase_sessions"))
+
+
 # The whole batch: every analysis saved as a table; see work_dir.
 
 

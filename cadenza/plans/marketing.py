@@ -157,3 +157,40 @@ def customer_age_gender(store: Store, as_of: DateLike = None) -> DataFrame:
             ratio(F.sum("_spend"), F.sum("_spend_n")).alias("average_order_value"),
         )
     )
+
+
+def last_promotion_before_purchase(store: Store) -> DataFrame:
+    """Each invoice with the promotion that began last on or before its day.
+
+    A promotion counts in its own country or, without one, everywhere; of two
+    that began on the same day the lower id wins.  Ended promotions count too.
+    ``still_running`` is NULL without an end; invoices without a date or a
+    promotion keep their row with NULLs.
+
+    The search runs over the distinct days of each country, sorted once
+    together with the promotions; invoices then look up their day.  Columns:
+    invoice_id, promotion_id, days_since_start, still_running.
+    """
+    invoices = store.invoice.select("invoice_id", F.to_date("invoice_date").alias("day"), F.col("billing_country").alias("country"))
+    # -promotion_id: the latest start, then the lowest id, is the greatest struct.
+    start = F.struct("starts_on", (-F.col("promotion_id")).alias("minus_id"), "ends_on")
+    begun = store.table("promotion").where("starts_on is not null").select(
+        F.col("country").isNull().alias("everywhere"), F.coalesce("country", F.lit("")).alias("scope"), F.col("starts_on").alias("day"),
+        F.lit(None).cast("string").alias("country"), start.alias("start"),
+    )
+    days = invoices.where("day is not null").select("day", "country").distinct()
+    asked = [
+        days.where(condition).select(F.lit(everywhere).alias("everywhere"), scope.alias("scope"), "day", "country", F.lit(None).cast(begun.schema["start"].dataType).alias("start"))
+        for everywhere, scope, condition in ((True, F.lit(""), "true"), (False, F.col("country"), "country is not null"))
+    ]
+    upto = Window.partitionBy("everywhere", "scope").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = (
+        begun.withColumn("asked", F.lit(False)).union(asked[0].union(asked[1]).withColumn("asked", F.lit(True)))
+        .withColumn("start", F.max("start").over(upto)).where("asked")
+        .groupBy("day", "country").agg(F.max("start").alias("start"))
+    )
+    found = invoices.alias("i").join(latest.alias("l"), (F.col("i.day") == F.col("l.day")) & F.col("i.country").eqNullSafe(F.col("l.country")), "left")
+    return found.select(
+        "invoice_id", (-F.col("start.minus_id")).alias("promotion_id"), F.datediff("i.day", "start.starts_on").alias("days_since_start"),
+        (F.col("i.day") <= F.col("start.ends_on")).alias("still_running"),
+    )

@@ -363,3 +363,84 @@ def rep_retention(store: Store, as_of: DateLike = None, months: int = 12) -> Dat
         )
         .orderBy("employee_id")
     )
+
+
+def time_to_next_purchase(store: Store, as_of: DateLike = None) -> DataFrame:
+    """How long new customers take to buy again, per country.
+
+    Each shopper is watched from the day of the first invoice to the next day
+    with one or, without one, to ``as_of``.  ``waiting_share`` is the estimated
+    share of customers still not back after that many days (Kaplan-Meier):
+    those who haven't returned count for as long as they were watched.
+    Invoices from ``as_of`` on and those with the placeholder 1970-01-01 00:00
+    are left out.  One row per country and number of days after which someone
+    returned.  Columns: country, days, at_risk, returned, waiting_share.
+    """
+    until = as_of_date(as_of)
+    placeholder = F.lit("1970-01-01").cast("timestamp_ntz")
+    days = (
+        store.invoice.where((F.col("invoice_date") < until.cast("timestamp_ntz")) & (F.col("invoice_date") != placeholder))
+        .select("customer_id", F.to_date("invoice_date").alias("day")).distinct()
+    )
+    first_two = days.withColumn("nth", F.row_number().over(Window.partitionBy("customer_id").orderBy("day"))).where("nth <= 2")
+    back = F.max("nth") == 2
+    watched = first_two.groupBy("customer_id").agg(
+        F.datediff(F.when(back, F.max("day")).otherwise(until), F.min("day")).alias("days"), back.alias("back")
+    )
+    # From here on there is one row per country and number of days at most.
+    counted = (
+        store.shopper.select("customer_id", "country").join(watched, "customer_id")
+        .groupBy("country", "days").agg(F.count(F.lit(1)).alias("ended"), F.count_if("back").alias("returned"))
+    )
+    by_country = Window.partitionBy("country").orderBy("days")
+    at_risk = F.sum("ended").over(by_country.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    stay = 1 - ratio(F.col("returned"), F.col("at_risk"))
+    return (
+        counted.withColumn("at_risk", at_risk).where("returned > 0")
+        .withColumn("waiting_share", F.product(stay).over(by_country.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .select("country", "days", "at_risk", "returned", "waiting_share")
+    )
+
+
+def win_back_offers(store: Store, as_of: DateLike = None, days: int = 180) -> DataFrame:
+    """An album to offer each shopper whose last invoice is more than ``days``
+    days old: the best seller of their favourite genre that they don't own.
+
+    The favourite genre has most units on the shopper's own invoices; albums
+    are ranked by the units of that genre over all invoices.  An album counts as
+    owned if any line of the shopper holds a track of it.  Ties go to the lower
+    id, unknown units come last.  Shoppers are never paired with all albums:
+    the first rank missing from those they own is the one to offer.  Columns:
+    customer_id, days_since_last_purchase, genre_id, album_id, album_title.
+    """
+    away = (
+        customer_invoice_summary(store).join(store.shopper.select("customer_id"), "customer_id", "left_semi")
+        .select("customer_id", days_since("last_purchase", as_of).alias("days_since_last_purchase"))
+        .where(F.col("days_since_last_purchase") > days)
+    )
+    tracks = store.track.select("track_id", "album_id", "genre_id")
+    known = tracks.join(store.genre.select("genre_id"), "genre_id")
+    invoices = store.invoice.select("invoice_id", "customer_id").join(away.select("customer_id"), "customer_id", "left_semi")
+    bought = store.invoice_line.join(invoices, "invoice_id").groupBy("customer_id", "track_id").agg(F.sum("quantity").alias("units"))
+    most_units = [F.desc_nulls_last("units")]
+
+    genres = bought.join(known, "track_id").groupBy("customer_id", "genre_id").agg(F.sum("units").alias("units"))
+    favourite = (
+        genres.withColumn("nth", F.row_number().over(Window.partitionBy("customer_id").orderBy(*most_units, "genre_id")))
+        .where("nth = 1").select("customer_id", "genre_id")
+    )
+    sold = store.invoice_line.groupBy("track_id").agg(F.sum("quantity").alias("units")).join(known, "track_id")
+    ranked = (
+        sold.groupBy("genre_id", "album_id").agg(F.sum("units").alias("units"))
+        .join(store.album.select("album_id", F.col("title").alias("album_title")), "album_id")
+        .withColumn("place", F.row_number().over(Window.partitionBy("genre_id").orderBy(*most_units, "album_id")))
+        .select("genre_id", "place", "album_id", "album_title")
+    )
+    owned = (
+        bought.join(tracks, "track_id").select("customer_id", "album_id").distinct().join(favourite, "customer_id")
+        .join(ranked.select("genre_id", "album_id", "place"), ["genre_id", "album_id"])
+        .withColumn("nth", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))
+        .groupBy("customer_id").agg(F.count_if(F.col("place") == F.col("nth")).alias("owned"))
+    )
+    offered = favourite.join(owned, "customer_id", "left").withColumn("place", F.coalesce("owned", F.lit(0)) + 1).join(ranked, ["genre_id", "place"], "left")
+    return away.join(offered, "customer_id", "left").select("customer_id", "days_since_last_purchase", "genre_id", "album_id", "album_title")
