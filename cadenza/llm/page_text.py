@@ -34,6 +34,8 @@ NAMED = re.compile(
     r"newsletter|subscribe|popup|modal|share|social|comments?|replies|disqus|related|login|search|contentinfo|complementary)(?:$|[\s_-])",
     re.I,
 )
+# Names of articles that are only remarks on another one, or lead to it.
+SIDE_ARTICLE = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies|teasers?|related|ads?|advert\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
 ATTRIBUTES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 
@@ -45,11 +47,13 @@ PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td
 def _unwanted(name: str, attributes: str, in_article: bool) -> bool:
     if name in DROPPED or name == "header" and not in_article:
         return True
-    if not attributes or name in ("html", "body", "article", "main"):
+    if not attributes or name in ("html", "body", "main"):
         return False
+    # Within a line, a name marks words of the text and not a part of the page.
+    named = SIDE_ARTICLE if name == "article" else NAMED if name in BLOCKS else None
     for key, value in ATTRIBUTES.findall(attributes):
         key, value = key.lower(), value.strip("\"'")
-        if key == "hidden" or key == "aria-hidden" and value.lower() == "true" or key in ("class", "id", "role") and NAMED.search(value):
+        if key == "hidden" or key == "aria-hidden" and value.lower() == "true" or named and key in ("class", "id", "role") and named.search(value):
             return True
     return False
 
@@ -101,7 +105,8 @@ def text_lines(page: str) -> tuple[list[str], list[bool]]:
             skip = skip if skip <= len(open_) else 0
         open_.append(name)
         if not skip and _unwanted(name, token[3], bool(article)):
-            end_line()
+            if name in BLOCKS or name in DROPPED:
+                end_line()
             skip = len(open_)
         elif name in ("article", "main") and not skip and not article:
             article = len(open_)

@@ -95,6 +95,14 @@ def test_article_text_without_its_frame(spark):
     assert got[6] == got[7] == ""
 
 
+def test_remarks_go_and_marked_words_stay():
+    # Pages and remarks are made up for the test.
+    page = """<article class="post"><p>The <span class="share">company share</span> rose <a class="nav">today</a>.</p>
+    <article class="comment"><p>First!</p></article></article><article class="teaser related"><p>Read on</p></article>
+    <article id="reply-7">Nice</article><p hidden>x</p><article><p>Part <b hidden>no</b>two</p></article>"""
+    assert page_text.text_lines(page)[0] == ["The company share rose today.", "Part two"]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert page_text.common_lines(list("xaybzc"), list("abqc")) == {1, 3, 5}
     assert len(page_text.common_lines(list("abcabba"), list("cbabac"))) == 4
