@@ -19,6 +19,7 @@ from cadenza.plans import (
     approx,
     buyer_sketches,
     catalog,
+    charts,
     customers,
     dashboards,
     discovery,
@@ -181,6 +182,7 @@ last_promotion_before_purchase = _job(marketing.last_promotion_before_purchase)
 sales_fact = _job(dashboards.sales_fact)
 sales_cube = _job(dashboards.sales_cube)
 inventory_abc = _job(dashboards.inventory_abc)
+sales_charts = _job(charts.sales_charts)
 revenue_anomalies = _job(anomalies.revenue_anomalies)
 
 # Paths through the catalog.

@@ -9,6 +9,7 @@ run at a time may write to an output folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,10 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import DateLike
-from cadenza.plans import approx, customers, geography, mining, models, quality, retention, sales, trends
+from cadenza.plans import (
+    anomalies,
+    approx,
+    buyer_sketches,
+    catalog,
+    charts,
+    customers,
+    dashboards,
+    discovery,
+    geography,
+    mining,
+    models,
+    quality,
+    refresh,
+    retention,
+    sales,
+    trends,
+)
+from cadenza.session import fresh_dir
 from cadenza.sources import files
 from cadenza.sources.store import Store, load_store
-from cadenza.streaming import running_totals
+from cadenza.streaming import running_totals, sessions
 
 Analysis = Callable[[Store, DateLike], DataFrame]
 
@@ -37,6 +56,19 @@ def _running(total: running_totals.RunningTotal) -> Analysis:
     return lambda store, as_of: total.build(store.table(total.table))
 
 
+def _buyers(store: Store, as_of: DateLike) -> DataFrame:
+    folder = fresh_dir(store.spark, "buyers")
+    buyer_sketches.add_invoices(store.invoice, folder, "initial")
+    until = dt.date.fromisoformat(str(as_of)) if as_of else dt.date.today()
+    return buyer_sketches.buyers_in_periods(store.spark, folder, buyer_sketches.years_to_each_month(until))
+
+
+def _monthly_totals(store: Store, as_of: DateLike) -> DataFrame:
+    folder = fresh_dir(store.spark, "monthly-totals")
+    refresh.add_delivery(store.invoice, 1, folder)
+    return refresh.monthly_totals(store.spark, folder)
+
+
 # Every analysis the batch saves, by result table name.
 ANALYSES: dict[str, Analysis] = {
     "top_tracks": _plain(sales.top_tracks),
@@ -103,6 +135,20 @@ ANALYSES: dict[str, Analysis] = {
     "streaming_revenue_by_country": _running(running_totals.REVENUE_BY_COUNTRY),
     "streaming_daily_sales": _running(running_totals.DAILY_SALES),
     "streaming_track_sales": _running(running_totals.TRACK_SALES),
+    "catalog_store": _plain(catalog.catalog_store),
+    "sales_fact": _plain(dashboards.sales_fact),
+    "sales_cube": _plain(dashboards.sales_cube),
+    "inventory_abc": _plain(dashboards.inventory_abc),
+    "genre_sales_forecast": _dated(dashboards.genre_sales_forecast),
+    "sales_charts": _plain(charts.sales_charts),
+    "revenue_anomalies": _plain(anomalies.revenue_anomalies),
+    "time_to_next_purchase": _dated(retention.time_to_next_purchase),
+    "win_back_offers": _dated(retention.win_back_offers),
+    "purchase_sessions": lambda store, as_of: sessions.purchase_sessions(store.invoice),
+    "buyers_any_period": _buyers,
+    "monthly_revenue_refresh": _monthly_totals,
+    "album_influence": _plain(discovery.album_influence),
+    "genre_paths": _plain(discovery.genre_paths),
 }
 
 

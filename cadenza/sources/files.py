@@ -37,6 +37,14 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.createNewFile(hpath)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` as UTF-8 into the file ``path``; an existing one is refused."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move ``source`` to ``target`` in one step (atomic on HDFS and local disks)."""
     fs, src = _fs_and_path(spark, source)

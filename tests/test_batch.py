@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from cadenza.__main__ import _job_names
+from cadenza.plans import relational
 from cadenza.plans.batch import ANALYSES, analysis_batch
 from cadenza.sources.store import load_store
 
@@ -46,5 +48,12 @@ def test_table_without_its_mark_is_redone(spark, data_dir, scratch):
 
 
 def test_every_store_analysis_is_in_the_batch():
-    assert len(ANALYSES) == 64
-    assert "store_load" not in ANALYSES and "add_release_year" not in ANALYSES
+    # Apart: loading and changing the store, reports that need other tables or a
+    # choice of customers, building blocks, and the reports added since.
+    apart = {
+        "store_load", "add_release_year", "analysis_batch", "promotion_impact", "new_label_albums", "payment_preferences", "customer_age_gender",
+        "last_promotion_before_purchase", "column_profile", "duplicate_shoppers", "purchase_intervals", "genre_growth_by_year", "manager_rollup",
+        "sales_by_weekday", "track_length_sales", "album_purchases", "artist_reach", "first_purchase_genres", "new_vs_returning_revenue", "rep_retention",
+    }
+    blocks = {name for name in _job_names() if hasattr(relational, name)}
+    assert set(ANALYSES) == (set(_job_names()) | {"monthly_revenue_refresh"}) - apart - blocks
