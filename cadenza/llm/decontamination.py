@@ -50,6 +50,8 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def prepare(texts: pa.Array, similarity: float) -> Items:
+    if not 2 / 3 < similarity <= 1:
+        raise ValueError("similarity must be above 2/3 and at most 1: with more edits no run of words stays whole")
     parts = [_words(data, offsets) for _, _, data, offsets in arrays.chunks(texts, 1 << 40)]
     words, bounds = parts[0] if parts else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
     size = np.diff(bounds)

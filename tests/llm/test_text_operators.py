@@ -61,6 +61,36 @@ def test_items_are_found_with_edits_up_to_the_limit(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {1000, 1001, 1002}
 
 
+def _fewest_edits(item: list[str], text: list[str]) -> int:
+    """The least edit distance of ``item`` to any run of words in ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, x in enumerate(item, 1):
+        last, row = row, [i]
+        for j, y in enumerate(text, 1):
+            row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+    return min(row)
+
+
+def test_items_found_against_all_alignments(spark):
+    rng = random.Random(11)
+    items = {i: [f"q{rng.randrange(500)}" for _ in range(rng.randrange(15, 40))] for i in range(12)}
+    texts = {}
+    for doc in range(150):
+        words = list(items[doc % 12])
+        for _ in range(rng.randrange(len(words) // 4 + 1)):  # some get more edits than allowed
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choice([[], [f"new{rng.randrange(99)}"]])
+        around = lambda: [f"q{rng.randrange(500)}" for _ in range(rng.randrange(20))]
+        texts[doc] = around() + words + around()
+    want = {(d, i) for d, text in texts.items() for i, item in items.items() if _fewest_edits(item, text) <= len(item) // 5}
+    frame = lambda rows, name: spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], f"{name} long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
+    assert found <= want
+    assert len(found) >= 0.95 * len(want) > 80
+    with pytest.raises(ValueError):
+        decontamination.find_leaks(frame(texts, "doc_id"), frame(items, "item_id"), similarity=0.5)
+
+
 def test_token_ids_equal_the_library(spark, data_dir):
     from tokenizers import Tokenizer
 
