@@ -32,6 +32,7 @@ from cadenza.plans import (
     relational,
     retention,
     sales,
+    settlement,
     trends,
 )
 from cadenza.plans.batch import analysis_batch as run_batch
@@ -170,6 +171,7 @@ column_profile = _job(quality.column_profile)
 store_load = _job(catalog.store_load)
 add_release_year = _job(catalog.add_release_year)
 catalog_store = _job(catalog.catalog_store)
+bucketed_store = _job(settlement.bucketed_store)
 
 # Marketing.
 promotion_impact = _job(marketing.promotion_impact)

@@ -52,7 +52,7 @@ def test_every_store_analysis_is_in_the_batch():
     # choice of customers, building blocks, and the reports added since.
     apart = {
         "store_load", "add_release_year", "analysis_batch", "promotion_impact", "new_label_albums", "payment_preferences", "customer_age_gender",
-        "last_promotion_before_purchase", "column_profile", "duplicate_shoppers", "purchase_intervals", "genre_growth_by_year", "manager_rollup",
+        "last_promotion_before_purchase", "column_profile", "duplicate_shoppers", "bucketed_store", "purchase_intervals", "genre_growth_by_year", "manager_rollup",
         "sales_by_weekday", "track_length_sales", "album_purchases", "artist_reach", "first_purchase_genres", "new_vs_returning_revenue", "rep_retention",
     }
     blocks = {name for name in _job_names() if hasattr(relational, name)}
