@@ -4,8 +4,10 @@ Vectors of one label are cut into tiles.  A tile pair is multiplied in int8,
 and each vector's quantisation error bounds how far a product can be off, so
 only pairs that may reach the threshold are computed again in double precision.
 
-The angle to one fixed direction orders the tiles: two vectors can't be closer
-than their angles to it differ, so only neighbouring bands are compared.
+Large labels are cut into cells first, one around each of some of their own
+vectors.  How much closer a vector lies to its cell's centre than to another
+bounds its distance to everything in that other cell, so only cells that may
+hold a partner are compared.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from cadenza.session import save_shared
 
 TILE_ROWS = 4_096
 PAIRS_AT_ONCE = 1 << 16
+CENTRES = 2_048  # at most, over all labels
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -60,6 +63,22 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float):
             yield p[good], q[good]
 
 
+def cells_to_visit(rows: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each unit vector, and a table of the cells that may
+    hold vectors with a cosine of ``threshold`` or more to it.
+
+    Vectors that close are at most ``apart`` from each other.  If y lies nearer
+    to centre j than to i, a vector x that close to y leads at i by no more
+    than ``apart`` times the distance between i and j.
+    """
+    apart = np.sqrt(max(0.0, 2 - 2 * threshold))
+    closeness = rows @ centres.T
+    own = closeness.argmax(axis=1)
+    between = np.sqrt(np.maximum(0, 2 - 2 * (centres @ centres.T)))
+    lead = closeness[np.arange(len(rows)), own][:, None] - closeness
+    return own, lead <= apart * between[own] + 1e-6
+
+
 def near_duplicates(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", threshold: float = 0.98
 ) -> DataFrame:
@@ -71,7 +90,6 @@ def near_duplicates(
     or have no label, link with nothing, nor do vectors of different lengths.
     Rows that repeat an id count each.  Equal vectors are compared once.
     """
-    reach = float(np.arccos(threshold)) + 1e-9
     whole = F.forall(F.col("v"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"), F.col(label_col).alias("label"))
     rows = rows.withColumn("fit", F.coalesce(F.col("label").isNotNull() & whole & F.exists("v", lambda x: x != 0), F.lit(False)))
@@ -81,35 +99,49 @@ def near_duplicates(
         "vectors",
     )
 
-    def band(batches):
+    # One centre for each tile's worth of vectors, so that cells fill a tile.
+    wanted = min(CENTRES, distinct.count() // TILE_ROWS)
+    sample = distinct.orderBy(F.xxhash64("node")).limit(wanted).select("label", "size", "v").toArrow()
+    places: dict[tuple, list[int]] = {}
+    for i, key in enumerate(zip(sample.column("label").to_pylist(), sample.column("size").to_pylist(), strict=True)):
+        places.setdefault(key, []).append(i)
+    centres = {key: _matrix(sample.column("v").take(pa.array(at))) for key, at in places.items() if len(at) > 1}
+
+    def find_cells(batches):
         for batch in batches:
-            values = np.zeros(batch.num_rows, np.int32)
-            sizes = np.asarray(batch.column("size"))
-            for size in np.unique(sizes):
-                at = np.flatnonzero(sizes == size)
-                direction = np.random.default_rng(int(size)).normal(size=size)
-                cosine = _matrix(batch.column("v").take(pa.array(at))) @ (direction / np.linalg.norm(direction))
-                values[at] = np.arccos(np.clip(cosine, -1, 1)) // reach
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*batch.schema.names, "band"])
+            own, row, cell = np.zeros(batch.num_rows, np.int32), [], []
+            keys: dict[tuple, list[int]] = {}
+            for i, key in enumerate(zip(batch.column("label").to_pylist(), batch.column("size").to_pylist(), strict=True)):
+                keys.setdefault(key if key in centres else (), []).append(i)
+            for key, at in keys.items():
+                at = np.array(at)
+                near = np.ones((len(at), 1), bool)
+                if key:
+                    own[at], near = cells_to_visit(_matrix(batch.column("v").take(pa.array(at))), centres[key], threshold)
+                x, y = np.nonzero(near)
+                row.append(at[x])
+                cell.append(y)
+            row, cell = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (row, cell))
+            order = np.argsort(row, kind="stable")
+            bounds = np.searchsorted(row[order], np.arange(batch.num_rows + 1))
+            near = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(cell[order], pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own), near], [*batch.schema.names, "cell", "near"])
 
     kind = distinct.schema["label"].dataType.simpleString()
     element = distinct.schema["v"].dataType.simpleString()
-    banded = distinct.select("node", "label", "size", "copies", "v").mapInArrow(
-        band, f"node long, label {kind}, size int, copies long, v {element}, band int"
+    placed = distinct.select("node", "label", "size", "copies", "v").mapInArrow(
+        find_cells, f"node long, label {kind}, size int, copies long, v {element}, cell int, near array<int>"
     )
-    group = ["label", "size", "band"]
-    tiles = banded.groupBy(*group).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
-    around = tiles.select("label", "size", F.explode(F.array(*[F.struct((F.col("band") + d).alias("band"), F.lit(-d).alias("to"), "tiles") for d in (-1, 0, 1)])).alias("x"))
-    around = around.select("label", "size", "x.*").groupBy(*group).agg(
-        F.max(F.when(F.col("to") == 0, F.col("tiles"))).alias("own"), F.collect_list(F.struct("to", "tiles")).alias("others")
-    ).where("own is not null")
-    # Each vector meets every tile of its own band and of the two beside it.
+    group = ["label", "size"]
+    tiles = placed.groupBy(*group, "cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("n"))
+    tiles = tiles.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("tiles"))
+    # Each vector meets every tile of the cells that may hold a partner.
+    others = F.flatten(F.transform(F.filter("near", lambda c: F.map_contains_key("tiles", c)), lambda c: F.transform(
+        F.sequence(F.lit(0), F.col("tiles")[c] - 1), lambda k: F.struct(c.alias("cell"), k.cast("int").alias("tile")))))
     dealt = (
-        banded.join(around, group)
-        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("own")).cast("int"))
-        .withColumn("other", F.explode(F.flatten(F.transform("others", lambda o: F.transform(
-            F.sequence(F.lit(0), o["tiles"] - 1), lambda k: F.struct((F.col("band") + o["to"]).alias("band"), k.cast("int").alias("tile")))))))
-        .withColumn("own_tile", F.struct("band", "tile"))
+        placed.join(tiles, group)
+        .withColumn("own_tile", F.struct("cell", F.pmod(F.xxhash64("node"), F.col("tiles")[F.col("cell")]).cast("int").alias("tile")))
+        .withColumn("other", F.explode(others))
         .select("node", "copies", "v", (F.col("own_tile") <= F.col("other")).alias("left"),
                 F.xxhash64("label", "size", F.least("own_tile", "other"), F.greatest("own_tile", "other")).alias("pair"),
                 (F.col("own_tile") == F.col("other")).alias("same"))

@@ -22,6 +22,7 @@ from cadenza.session import save_shared
 SHARD_ROWS = 8_192  # fingerprints at home in one shard of the tree
 SAMPLE_ROWS = 16_384  # at most so many fingerprints shape the tree
 BLOCK_ROWS = 512
+ROWS_AT_ONCE = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -86,7 +87,8 @@ def _vantage(sample: np.ndarray) -> tuple[np.uint64, int] | None:
 
 
 def _grow(sample: np.ndarray, leaves: int) -> list:
-    """A nested tree ``[point, radius, inside, outside]``; a leaf is ``[]``."""
+    """A nested tree ``[point, radius, inside, outside]`` for ``leaves`` shards;
+    ``[]`` where the sample can't shape it further."""
     cut = _vantage(sample) if leaves > 1 and len(sample) > 16 else None
     if cut is None:
         return []
@@ -94,23 +96,29 @@ def _grow(sample: np.ndarray, leaves: int) -> list:
     return [*cut, _grow(sample[inside], leaves // 2), _grow(sample[~inside], leaves - leaves // 2)]
 
 
-def _route(tree: list, prints: np.ndarray, reach: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each leaf, from left to right, the fingerprints that live there or
-    visit it, and which of them live there."""
-    out: list[tuple[np.ndarray, np.ndarray]] = []
+def _route(tree: list, leaves: int, prints: np.ndarray, reach: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of ``leaves`` shards that gets any, its number, the fingerprints
+    that live there or visit it, and which of them live there.
 
-    def walk(node: list, at: np.ndarray, home: np.ndarray) -> None:
-        if not node:
-            out.append((at, home))
+    Below the nodes that the sample shaped, shards go on splitting by points
+    made from their place in the tree, so a shard keeps its size however many
+    fingerprints there are, and the tree that tasks receive doesn't grow.
+    """
+    out: list[tuple[int, np.ndarray, np.ndarray]] = []
+
+    def walk(node: list, leaves: int, first: int, place: int, at: np.ndarray, home: np.ndarray) -> None:
+        if not len(at):
+            return
+        if leaves == 1:
+            out.append((first, at, home))
             return
-        point, radius, inside, outside = node
+        point, radius, inside, outside = node or (arrays.mix(np.array([place], np.uint64))[0], 32, [], [])
         distance = np.bitwise_count(prints[at] ^ point).astype(np.int16)
-        near = distance <= radius + reach
-        walk(inside, at[near], home[near] & (distance[near] <= radius))
-        far = distance > radius - reach
-        walk(outside, at[far], home[far] & (distance[far] > radius))
+        near, far, half = distance <= radius + reach, distance > radius - reach, leaves // 2
+        walk(inside, half, first, 2 * place, at[near], home[near] & (distance[near] <= radius))
+        walk(outside, leaves - half, first + half, 2 * place + 1, at[far], home[far] & (distance[far] > radius))
 
-    walk(tree, np.arange(len(prints)), np.ones(len(prints), bool))
+    walk(tree, leaves, 0, 1, np.arange(len(prints)), np.ones(len(prints), bool))
     return out
 
 
@@ -138,21 +146,25 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints (column
     ``fingerprint``) which chains of ``max_bits`` differing bits connect."""
     sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).toPandas()["fingerprint"]
-    tree = _grow(sample.to_numpy(np.int64).view(np.uint64), -(-distinct.count() // SHARD_ROWS))
+    leaves = max(1, -(-distinct.count() // SHARD_ROWS))
+    tree = _grow(sample.to_numpy(np.int64).view(np.uint64), leaves)
 
     def deal(batches):
         for batch in batches:
             prints = np.asarray(batch.column(0)).view(np.uint64)
+            routed = _route(tree, leaves, prints, max_bits)
+            if not routed:
+                continue
+            leaf = np.repeat(np.array([n for n, _, _ in routed], np.int32), [len(at) for _, at, _ in routed])
+            at, home = (np.concatenate(x) for x in list(zip(*routed, strict=True))[1:])
             homes = np.zeros(len(prints), np.int32)
-            leaves = _route(tree, prints, max_bits)
-            for leaf, (at, home) in enumerate(leaves):
-                homes[at[home]] = leaf
-            for leaf, (at, home) in enumerate(leaves):
-                # Of two shards that share a boundary, only the later is visited.
-                at, home = (x[homes[at] <= leaf] for x in (at, home))
+            homes[at[home]] = leaf[home]
+            # Of two shards that share a boundary, only the later is visited.
+            leaf, at, home = (x[homes[at] <= leaf] for x in (leaf, at, home))
+            for i in range(0, len(at), ROWS_AT_ONCE):
+                part = slice(i, i + ROWS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), leaf, np.int32)), pa.array(prints[at].view(np.int64)), pa.array(home)],
-                    ["leaf", "fingerprint", "home"],
+                    [pa.array(leaf[part]), pa.array(prints[at[part]].view(np.int64)), pa.array(home[part])], ["leaf", "fingerprint", "home"]
                 )
 
     def match(batches):

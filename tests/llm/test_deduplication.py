@@ -7,11 +7,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cadenza.llm import repeats
+from cadenza.llm import embedding_dedup, repeats, simhash_dedup
 from cadenza.llm.embedding_dedup import near_duplicates as similar_vectors
 from cadenza.llm.simhash_dedup import keep_one_of_each, near_duplicates
 from cadenza.llm.substring_dedup import remove_repeated_passages
@@ -138,7 +139,9 @@ def _groups(items: dict, linked) -> dict:
         root = new
 
 
-def test_fingerprints_and_their_groups(docs):
+@pytest.mark.parametrize("shard_rows", [simhash_dedup.SHARD_ROWS, 2])
+def test_fingerprints_and_their_groups(docs, monkeypatch, shard_rows):
+    monkeypatch.setattr(simhash_dedup, "SHARD_ROWS", shard_rows)
     prints = {}
     for doc, text in _corpus():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -153,7 +156,19 @@ def test_fingerprints_and_their_groups(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
-def test_vectors_link_above_the_threshold_only(spark):
+def test_shards_stay_small_beyond_the_sample():
+    prints = np.random.default_rng(4).integers(0, 1 << 63, 50_000, dtype=np.uint64) * np.uint64(2)
+    tree = simhash_dedup._grow(prints[:500], 300)
+    routed = simhash_dedup._route(tree, 300, prints, 2)
+    homes = np.zeros(300, np.int64)
+    for leaf, _, home in routed:
+        homes[leaf] = home.sum()
+    assert homes.sum() == len(prints) and homes.max() < 5 * homes.mean()
+
+
+@pytest.mark.parametrize("tile_rows", [embedding_dedup.TILE_ROWS, 8])
+def test_vectors_link_above_the_threshold_only(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", tile_rows)
     rng = random.Random(5)
     rows: list[tuple] = [(1, None, 0), (2, [0.0, 0.0, 0.0], 0), (3, [1.0, math.nan, 0.0], 0), (4, [1.0, None, 0.0], 0), (5, [1.0, 0.0, 0.0], None), (6, [], 0)]
     for i in range(10, 150):
