@@ -10,12 +10,18 @@ from __future__ import annotations
 
 import html
 import re
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NEAR = 2  # pages before and after a page that it is compared with
+COPY = 0.8  # pages that share this part of the longer one's text are copies
+BATCH_CHARS = 4 << 20
+
 # Elements without running text, and elements whose start ends a line.
 DROPPED = {
     "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea",
@@ -121,49 +127,78 @@ def text_lines(page: str) -> tuple[list[str], list[bool]]:
     return [text for text, _, _ in lines], [prose for _, _, prose in lines]
 
 
-def common_lines(left: list[str], right: list[str]) -> set[int]:
-    """Numbers of the lines of ``left`` in a longest common subsequence."""
-    known = set(left) & set(right)
-    a, b = [i for i, x in enumerate(left) if x in known], [x for x in right if x in known]
-    if not a:
-        return set()
-    number = {x: i for i, x in enumerate(known)}
-    own, other = [number[left[i]] for i in a], np.array([number[x] for x in b])
-    best = np.zeros((len(a) + 1, len(b) + 1), np.int32)
-    for i, x in enumerate(own, 1):
-        best[i, 1:] = np.maximum(best[i - 1, 1:], best[i - 1, :-1] + (other == x))
-        np.maximum.accumulate(best[i], out=best[i])
-    found, i, j = set(), len(a), len(b)
-    while i and j:
-        if best[i, j] == best[i - 1, j]:
-            i -= 1
-        elif best[i, j] == best[i, j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            found.add(a[i])
-    return found
-
-
-def difference(lines: list[str], prose: list[bool], neighbours: list[list[str]]) -> list[str]:
-    """``lines`` without those that a neighbour shares, but for prose.  A neighbour with most
-    of the same text is a copy of the page and says nothing about its frame."""
-    shared: set[int] = set()
-    size = sum(map(len, lines))
-    for other in neighbours:
-        found = common_lines(lines, other)
-        if 2 * sum(len(lines[i]) for i in found) <= size:
-            shared |= {i for i in found if not prose[i]}
-    return [x for i, x in enumerate(lines) if i not in shared]
+def _longest(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Length of the longest common subsequence of ``own`` and each prefix of ``other``."""
+    row = np.zeros(len(other) + 1, np.int32)
+    for x in own:
+        row[1:] = np.maximum(row[1:], row[:-1] + (other == x))
+        np.maximum.accumulate(row, out=row)
+    return row
+
+
+def _align(own: np.ndarray, other: np.ndarray, i: int = 0, j: int = 0) -> list[tuple[int, int]]:
+    """Halve ``own`` and cut ``other`` where both halves together share most, so
+    that memory grows with the length of the pages and not with its square."""
+    if len(own) < 2:
+        found = np.flatnonzero(other == own[0]) if len(own) else []
+        return [(i, j + int(found[0]))] if len(found) else []
+    half = len(own) // 2
+    cut = int(np.argmax(_longest(own[:half], other) + _longest(own[half:][::-1], other[::-1])[::-1]))
+    return _align(own[:half], other[:cut], i, j) + _align(own[half:], other[cut:], i + half, j + cut)
+
+
+def common_lines(left: list[str], right: list[str]) -> list[tuple[int, int]]:
+    """The lines of a longest common subsequence, by their numbers in both pages."""
+    known = {x: n for n, x in enumerate(set(left) & set(right))}
+    a, b = [i for i, x in enumerate(left) if x in known], [i for i, x in enumerate(right) if x in known]
+    pairs = _align(np.array([known[left[i]] for i in a]), np.array([known[right[i]] for i in b]))
+    return [(a[i], b[j]) for i, j in pairs]
+
+
+class Page:
+    """The lines of one page, or of several in a row with the same text."""
+
+    def __init__(self, host: str, lines: list[str], prose: list[bool]) -> None:
+        self.host, self.lines, self.prose = host, lines, prose
+        self.rows: list[tuple] = []
+        self.shared: set[int] = set()
+
+    def compare(self, other: Page) -> None:
+        """Mark the lines that both pages share, unless one is a copy of the
+        other: that says nothing about the frame around their text."""
+        if self.host != other.host or self.lines == other.lines or all(self.prose) and all(other.prose):
+            return
+        pairs = common_lines(self.lines, other.lines)
+        if sum(len(self.lines[i]) for i, _ in pairs) >= COPY * max(sum(map(len, self.lines)), sum(map(len, other.lines))):
+            return
+        self.shared.update(i for i, _ in pairs)
+        other.shared.update(j for _, j in pairs)
+
+    def own_text(self) -> str:
+        """All prose, and the other lines that no near page shares."""
+        return "\n".join(x for i, x in enumerate(self.lines) if self.prose[i] or i not in self.shared)
+
+
+def difference(pages: Iterator[Page]) -> Iterator[Page]:
+    """Compare each page with the ``NEAR`` before and after it; it is passed on
+    once all of them are known."""
+    near: deque[Page] = deque()
+    for page in pages:
+        for other in near:
+            page.compare(other)
+        near.append(page)
+        if len(near) > NEAR:
+            yield near.popleft()
+    yield from near
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The id, URL, ``text`` and ``n_chars`` of every page.
 
     ``text`` holds the article's blocks in page order, one to a line.  A null
-    or empty page has an empty text.  Pages without a URL are neighbours of one
-    another only by chance and are not compared; repeated pages count as copies
-    and keep their text.
+    or empty page has an empty text.  Pages without a host in their URL are
+    compared with no other.  Repeated pages count as one and all keep its text.
+    The first and last pages of a partition have near pages on one side only.
     """
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).withColumns(
         {"host": F.regexp_extract(F.lower("url"), r"^(?:[a-z]+://)?([^/?#]*)", 1),
@@ -171,36 +206,41 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     )
 
     def run(batches):
-        """Pages arrive in order; one waits until its successor is read."""
-        before, now = None, None  # host, lines, prose, id, url
-        done: list[tuple] = []
-
-        def finish(after):
-            host, lines, prose, page, address = now
-            near = [x[1] for x in (before, after) if x and host and x[0] == host]
-            done.append((page, address, "\n".join(difference(lines, prose, near))))
-
-        def batch_of(rows, kinds):
+        kinds = pa.int64()
+
+        def read() -> Iterator[Page]:
+            nonlocal kinds
+            page = None
+            for batch in batches:
+                kinds = batch.schema.types[0]
+                for *row, source, host in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "html", "host")), strict=True):
+                    lines, prose = text_lines(source or "")
+                    if not page or not host or page.host != host or page.lines != lines:
+                        if page:
+                            yield page
+                        page = Page(host or f"no host, row {row[0]}", lines, prose)
+                    page.rows.append(row)
+            if page:
+                yield page
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             page, address, text = zip(*rows, strict=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(page, kinds[0]), pa.array(address, pa.string()), pa.array(text, pa.string()), pa.array([len(t) for t in text], pa.int64())],
+                [pa.array(page, kinds), pa.array(address, pa.string()), pa.array(text, pa.string()), pa.array(map(len, text), pa.int64())],
                 ["id", "url", "text", "n_chars"],
             )
 
-        kinds = None
-        for batch in batches:
-            kinds = batch.schema.types
-            for page, address, source, host in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "html", "host")), strict=True):
-                after = (host, *text_lines(source or ""), page, address)
-                if now:
-                    finish(after)
-                before, now = now, after
-            if done:
-                yield batch_of(done, kinds)
-                done = []
-        if now:
-            finish(None)
-            yield batch_of(done, kinds)
+        done, size = [], 0
+        for page in difference(read()):
+            text = page.own_text()
+            for row in page.rows:
+                done.append((*row, text))
+                size += len(text) + 100
+                if size > BATCH_CHARS:
+                    yield batch_of(done)
+                    done, size = [], 0
+        if done:
+            yield batch_of(done)
 
     kind = pages.schema["id"].dataType.simpleString()
     ordered = pages.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")

@@ -133,9 +133,41 @@ def test_remarks_go_and_marked_words_stay():
     assert page_text.text_lines(page)[0] == ["The company share rose today.", "Part two"]
 
 
+def _longest_common(left: list[str], right: list[str]) -> int:
+    row = [0] * (len(right) + 1)
+    for x in left:
+        last, row = row, [0]
+        for j, y in enumerate(right):
+            row.append(last[j] + 1 if x == y else max(row[-1], last[j + 1]))
+    return row[-1]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
-    assert page_text.common_lines(list("xaybzc"), list("abqc")) == {1, 3, 5}
-    assert len(page_text.common_lines(list("abcabba"), list("cbabac"))) == 4
+    assert page_text.common_lines(list("xaybzc"), list("abqc")) == [(1, 0), (3, 1), (5, 3)]
+    rng = random.Random(3)
+    for _ in range(300):
+        left, right = (rng.choices("abcdefg", k=rng.randrange(20)) for _ in range(2))
+        pairs = page_text.common_lines(left, right)
+        assert len(pairs) == _longest_common(left, right)
+        assert all(left[i] == right[j] for i, j in pairs)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+
+
+def test_shared_lines_go_from_pages_without_helpful_tags(spark):
+    # Made-up pages: a frame longer than their own text, repeated pages and near copies between them.
+    frame = [f"Section {i} of the whole site with all its offers" for i in range(6)]
+    page = "<div>" + "</div><div>".join([*frame[:4], "{0}", *frame[4:]]) + "</div>"
+    story = [f"sentence {i} of a long story that was posted twice" for i in range(40)]
+    own = {i: f"What page {i} alone tells its readers" + (f", and more of it, {i * i}" * 5) for i in range(12)}
+    rows = [(i, f"http://a.example/{i:02}", page.format(x)) for i, x in own.items()]
+    rows += [(100 + i, f"http://a.example/05/copy{i:02}", page.format(own[5])) for i in range(30)]
+    twice = {200: "\n".join(story), 201: "\n".join([*story[:20], "one new sentence", *story[21:]])}
+    rows += [(i, f"http://b.example/{i}", "<p>" + x.replace("\n", "<p>")) for i, x in twice.items()]
+    rows += [(300, "no host", page.format("x")), (301, None, page.format("x"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1)).withColumn("text", F.lit("clash"))
+    want = own | {100 + i: own[5] for i in range(30)} | twice | dict.fromkeys((300, 301), "\n".join([*frame[:4], "x", *frame[4:]]))
+    for copies in (pages.coalesce(1), pages.repartition(5)):
+        assert {r.page_id: r.text for r in page_text.extract_text(copies).collect()} == want
 
 
 def test_toxic_texts_are_told_from_clean_ones(spark):
