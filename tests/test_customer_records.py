@@ -15,6 +15,7 @@ from cadenza.plans.buyer_sketches import add_invoices, buyers_in_periods, years_
 from cadenza.plans.identity import duplicate_shoppers
 from cadenza.sources.schemas import schema_of
 from cadenza.sources.store import load_store
+from cadenza.streaming import sessions
 from cadenza.streaming.sessions import follow_sessions, merge_sessions, purchase_sessions
 
 
@@ -98,7 +99,9 @@ def test_sessions_end_after_seven_days_to_the_second(spark):
         merge_sessions(purchase_sessions(_invoices(spark, rows)), 0)
 
 
-def test_late_invoices_unite_sessions_across_a_restart(spark, data_dir, scratch):
+@pytest.mark.parametrize("full_every", [2, 20])
+def test_late_invoices_unite_sessions_across_a_restart(spark, data_dir, scratch, monkeypatch, full_every):
+    monkeypatch.setattr(sessions, "FULL_EVERY", full_every)
     invoices = load_store(spark, str(data_dir / "odd")).invoice
     invoices.orderBy(F.rand(3)).repartition(4).write.parquet(str(scratch / "staged"))
     parts = sorted((scratch / "staged").glob("part-*"))
@@ -110,6 +113,11 @@ def test_late_invoices_unite_sessions_across_a_restart(spark, data_dir, scratch)
             shutil.copy(part, source / part.name)
         got = follow_sessions(spark, str(scratch / "source"), str(scratch / "work"), files_per_batch=1)
         assert rows(got) == rows(purchase_sessions(spark.read.schema(schema_of("invoice")).parquet(str(source))))
+    # A batch that was stopped halfway is not read.
+    (scratch / "work" / "sessions" / "batch=4").mkdir()
+    assert rows(sessions.current_sessions(spark, str(scratch / "work"))) == rows(got)
+    customers = [spark.read.parquet(str(scratch / "work" / "sessions" / f"batch={n}")).select("customer_id").distinct().count() for n in (2, 3)]
+    assert (customers[0] > customers[1]) == (full_every == 2)
 
 
 def test_buyers_of_any_period_within_five_percent(spark, data_dir, scratch):
