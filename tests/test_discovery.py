@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from cadenza.plans import discovery
 from cadenza.plans.discovery import album_influence, genre_paths
 from cadenza.plans.marketing import last_promotion_before_purchase
 from cadenza.plans.quality import column_profile
@@ -67,6 +68,13 @@ def test_influence_solves_the_walk(spark, data_dir):
     assert sum(got.values()) == pytest.approx(1)
 
 
+def test_influence_is_the_same_however_invoices_are_dealt(spark, data_dir, monkeypatch):
+    store = load_store(spark, str(data_dir / "sf0.001"))
+    whole = {r.album_id: r.influence for r in album_influence(store).collect()}
+    monkeypatch.setattr(discovery, "LINES_PER_GROUP", 500)
+    assert {r.album_id: r.influence for r in album_influence(store).collect()} == pytest.approx(whole, abs=1e-12)
+
+
 def test_walks_stay_within_reach(spark):
     store = edge_store(spark)
     assert {r.album_id for r in album_influence(store, start=3).collect()} == {1, 2, 3}
