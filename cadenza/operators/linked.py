@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.ranking import by_merge
 from cadenza.session import save_shared
 
 
@@ -22,10 +23,11 @@ def linked_groups(links: DataFrame) -> DataFrame:
     roots = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("root"))
     while True:
         roots = save_shared(roots, "roots")
-        near = both.join(roots.select(F.col("node").alias("b"), F.col("root").alias("near")), "b")
+        near = both.join(by_merge(roots.select(F.col("node").alias("b"), F.col("root").alias("near"))), "b")
         low = near.groupBy(F.col("a").alias("node")).agg(F.min("near").alias("low"), F.max("near").alias("high"))
-        beside = roots.join(low, "node")
+        beside = roots.join(by_merge(low), "node")
         if beside.where("low <> root or high <> root").isEmpty():
             return roots
         nearer = beside.select("node", F.least("root", "low").alias("root"))
-        roots = nearer.join(nearer.select(F.col("node").alias("root"), F.col("root").alias("next")), "root").select("node", F.col("next").alias("root"))
+        further = nearer.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        roots = nearer.join(by_merge(further), "root").select("node", F.col("next").alias("root"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.linked import linked_groups
+from cadenza.operators.ranking import by_merge
 from cadenza.session import save_shared
 
 
@@ -18,7 +19,7 @@ def _to_lowest(rows: DataFrame, *key: str) -> DataFrame:
     """Links from each row to the lowest customer with the same ``key``, so a
     value that many rows share costs one link per row."""
     lowest = rows.groupBy(*key).agg(F.min("id").alias("b"))
-    return rows.join(lowest, [*key]).select(F.col("id").alias("a"), "b").where("a <> b")
+    return rows.join(by_merge(lowest), [*key]).select(F.col("id").alias("a"), "b").where("a <> b")
 
 
 def duplicate_shoppers(shoppers: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def duplicate_shoppers(shoppers: DataFrame) -> DataFrame:
     shorter = names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name")))).select(
         "country", "city", "id", "at", F.expr("concat(left(name, at - 1), substring(name, at + 1))").alias("rest")
     )
-    missing = shorter.select("country", "city", F.col("rest").alias("name"), F.col("id").alias("a")).join(names, place)
+    missing = shorter.select("country", "city", F.col("rest").alias("name"), F.col("id").alias("a")).join(by_merge(names), place)
     links = (
         _to_lowest(rows.where("email is not null"), "email")
         .union(_to_lowest(named, *place))
@@ -55,6 +56,6 @@ def duplicate_shoppers(shoppers: DataFrame) -> DataFrame:
         .union(missing.select("a", F.col("id").alias("b")))
     )
     groups = linked_groups(links).select(F.col("node").alias("id"), "root")
-    people = rows.select("id").join(groups, "id", "left").select(F.col("id").alias("customer_id"), F.coalesce("root", "id").alias("person_id"))
+    people = rows.select("id").join(by_merge(groups), "id", "left").select(F.col("id").alias("customer_id"), F.coalesce("root", "id").alias("person_id"))
     sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("records"))
-    return people.join(sizes, "person_id").select("customer_id", "person_id", "records")
+    return people.join(by_merge(sizes), "person_id").select("customer_id", "person_id", "records")

@@ -10,9 +10,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators import linked
 from cadenza.operators.linked import linked_groups
+from cadenza.plans import identity
 from cadenza.plans.buyer_sketches import add_invoices, buyers_in_periods, years_to_each_month
 from cadenza.plans.identity import duplicate_shoppers
+from cadenza.session import save_shared
 from cadenza.sources.schemas import schema_of
 from cadenza.sources.store import load_store
 from cadenza.streaming import sessions
@@ -66,6 +69,17 @@ def test_people_equal_a_comparison_of_all_pairs(spark):
     assert duplicate_shoppers(shoppers.where("false")).count() == 0
 
 
+def test_names_are_never_broadcast(spark, data_dir, monkeypatch):
+    plans = []
+    keep = lambda df, purpose: plans.append(df._jdf.queryExecution().executedPlan().toString()) or save_shared(df, purpose)
+    monkeypatch.setattr(identity, "save_shared", keep)
+    monkeypatch.setattr(linked, "save_shared", keep)
+    found = identity.duplicate_shoppers(load_store(spark, str(data_dir / "sf0.001")).shopper)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 2
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_planted_copies_are_found_and_others_left_alone(spark, data_dir):
     shoppers = load_store(spark, str(data_dir / "sf0.01")).shopper.where("email is not null").dropDuplicates(["email"])
     alone = duplicate_shoppers(shoppers)
