@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,3 +211,16 @@ def test_toxicity_without_two_classes(spark):
         assert [round(r.score, 6) for r in toxicity.score(docs, model).collect()] == [want] * 3
     empty = toxicity.train(docs.where("false"), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(docs.where("false"), empty).count() == 0
+
+
+def test_every_labelled_text_teaches_insults_and_languages(spark):
+    # Made up for the test: each of 600 insults stands in five texts, each odd syllable in one.
+    word = "translate(string(id div 10), '0123456789', 'abcdefghij')"
+    docs = spark.range(6000).selectExpr("id doc_id", f"if(id % 2 = 1, concat('insult', {word}), 'fine words') text", "'en' lang", "int(id % 2) toxic")
+    assert len(toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic")).known) >= 600
+    odd = spark.range(3000).selectExpr("id doc_id", "if(id % 100 = 0, concat(char(97 + id div 1500), char(97 + id div 100 % 15), 'q'), 'zz') text", "if(id % 2 = 0, 'a', 'b') lang")
+    texts = [r.text.encode() for r in odd.where("doc_id % 100 = 0").collect()]
+    scores = language_id.train(odd).scores
+    for text in texts:
+        keys = language_id._triples(np.frombuffer(text, np.uint8), np.array([0, 3]))
+        assert scores[0, keys[2]] > scores[1, keys[2]]
