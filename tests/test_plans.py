@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from cadenza import jobs
+from cadenza.plans import common
 from tests.oracle import sql_names
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -70,3 +71,26 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+@pytest.mark.parametrize("name", ["genre_revenue_by_month", "genre_growth_by_year"])
+def test_genre_sales_are_never_summed_by_track(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
+    assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "track_id" in line.split("functions=")[0]]
+
+
+@pytest.mark.parametrize("name", ["revenue_anomalies", "genre_sales_forecast"])
+def test_steps_on_genre_totals_do_not_read_the_lines_again(spark, data_dir, name):
+    assert "invoice_line.parquet" not in plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["genre_revenue_by_month", "genre_growth_by_year", "revenue_anomalies"])
+def test_more_lines_get_more_tasks(spark, data_dir, name, monkeypatch):
+    path, made = str(data_dir / "sf0.001"), []
+    usual = sorted(map(str, getattr(jobs, name)(spark, path).collect()))
+    monkeypatch.setattr(common, "LINES_PER_TASK", 400)
+    frame = type(spark.range(1))
+    deal = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, n, *keys: made.append(n) or deal(df, n, *keys))
+    assert sorted(map(str, getattr(jobs, name)(spark, path).collect())) == usual
+    assert made and min(made) > int(spark.conf.get("spark.sql.shuffle.partitions"))
