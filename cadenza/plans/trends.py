@@ -13,7 +13,7 @@ from cadenza.functions.dates import month_label
 from cadenza.functions.money import MONEY, exact_mean, line_revenue, money_sum, percent
 from cadenza.operators.ranking import top_k
 from cadenza.operators.shares import with_share
-from cadenza.plans.common import genre_names, invoice_line_summary, track_genres, track_line_summary
+from cadenza.plans.common import daily_genre_sales, genre_names, invoice_line_summary, track_genres, track_line_summary
 from cadenza.sources.store import Store
 
 
@@ -41,13 +41,10 @@ def monthly_revenue(store: Store) -> DataFrame:
 def genre_revenue_by_month(store: Store) -> DataFrame:
     """Units and revenue per invoice month and genre id, over lines whose track
     and genre rows exist.  Columns: month, genre_id, genre_name, units, revenue."""
-    dated = store.invoice_line.join(
-        store.invoice.select("invoice_id", month_label("invoice_date").alias("month")), "invoice_id"
-    )
     return (
-        _per_track(dated, "month")
-        .join(track_genres(store).select("track_id", "genre_id", "genre_name"), "track_id")
-        .groupBy("month", "genre_id", "genre_name")
+        daily_genre_sales(store)
+        .join(genre_names(store), "genre_id")
+        .groupBy(month_label("day").alias("month"), "genre_id", "genre_name")
         .agg(F.sum("units").cast("bigint").alias("units"), money_sum("revenue").alias("revenue"))
         .orderBy(F.asc("month"), F.asc("genre_id"))
     )
