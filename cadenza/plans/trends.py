@@ -1,7 +1,7 @@
 """Sales trends, best sellers over all invoices, and catalog performance.
 
-Lines are aggregated on (month or nothing, track_id) first and meet the
-catalog afterwards, so the hot track costs one partial row per task.
+Lines are aggregated on track_id, or on genre and day, before they meet names, so
+the hot track costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -17,12 +17,6 @@ from cadenza.plans.common import daily_genre_sales, genre_names, invoice_line_su
 from cadenza.sources.store import Store
 
 
-def _per_track(lines: DataFrame, *keys: str) -> DataFrame:
-    return lines.groupBy(*keys, "track_id").agg(
-        F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue")
-    )
-
-
 def monthly_revenue(store: Store) -> DataFrame:
     """Invoices, distinct buyers and spend per calendar month of invoice date
     (undated invoices form the NULL month).  Columns: month, invoices, buyers,
@@ -223,16 +217,11 @@ def genre_growth_by_year(store: Store) -> DataFrame:
     large the store grows.  Columns: genre_id, genre_name, year, revenue,
     previous_revenue, growth_percent.
     """
-    dated = store.invoice_line.join(
-        store.invoice.where(F.col("invoice_date").isNotNull()).select(
-            "invoice_id", F.year("invoice_date").alias("year")
-        ),
-        "invoice_id",
-    )
     per_year = (
-        _per_track(dated, "year")
-        .join(track_genres(store).select("track_id", "genre_id", "genre_name"), "track_id")
-        .groupBy("genre_id", "genre_name", "year")
+        daily_genre_sales(store)
+        .where(F.col("day").isNotNull())
+        .join(genre_names(store), "genre_id")
+        .groupBy("genre_id", "genre_name", F.year("day").alias("year"))
         .agg(money_sum("revenue").alias("revenue"))
     )
     by_year = Window.partitionBy("genre_id").orderBy("year")
