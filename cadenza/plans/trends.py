@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import month_label
 from cadenza.functions.money import MONEY, exact_mean, line_revenue, money_sum, percent
-from cadenza.operators.ranking import top_k
+from cadenza.operators.ranking import lookup, top_k
 from cadenza.operators.shares import with_share
-from cadenza.plans.common import daily_genre_sales, genre_names, invoice_line_summary, track_genres, track_line_summary
+from cadenza.plans.common import daily_genre_sales, deal, genre_names, invoice_line_summary, track_genres, track_line_summary
 from cadenza.sources.store import Store
 
 
@@ -309,20 +309,15 @@ def album_purchases(store: Store) -> DataFrame:
     purchase when every one of those track rows names the same album and the
     invoice holds as many distinct tracks as that album has in the catalog.
 
-    Lines are reduced to distinct tracks per invoice first, across many tasks;
-    the join to tracks stands alone between two shuffles, so Spark can split a
+    The join to tracks stands alone between two shuffles, so Spark can split a
     hot track.  Invoices are then
     counted per (album, track count) before they meet the album sizes, so
     the join is catalog-sized and a best-selling album costs one partial row
     per task.  Columns: purchase_type, invoices, share.
     """
-    bought = (
-        store.invoice_line.where(F.col("track_id").isNotNull())
-        .select("invoice_id", "track_id")
-        .distinct()
-        .join(store.track.select("track_id", "album_id").distinct(), "track_id")
-    )
-    per_invoice = bought.groupBy("invoice_id").agg(
+    lines = store.invoice_line.where(F.col("track_id").isNotNull()).select("invoice_id", "track_id")
+    bought = lines.join(lookup(store.track.select("track_id", "album_id").distinct()), "track_id")
+    per_invoice = deal(store, bought, "invoice_id").distinct().groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("tracks"),
         F.min("album_id").alias("first_album"),
         F.max("album_id").alias("last_album"),

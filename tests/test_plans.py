@@ -84,7 +84,9 @@ def test_steps_on_genre_totals_do_not_read_the_lines_again(spark, data_dir, name
     assert "invoice_line.parquet" not in plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["genre_revenue_by_month", "genre_growth_by_year", "revenue_anomalies"])
+@pytest.mark.parametrize("name", [
+    "genre_revenue_by_month", "genre_growth_by_year", "revenue_anomalies", "album_purchases",
+])
 def test_more_lines_get_more_tasks(spark, data_dir, name, monkeypatch):
     path, made = str(data_dir / "sf0.001"), []
     usual = sorted(map(str, getattr(jobs, name)(spark, path).collect()))
