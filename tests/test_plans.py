@@ -87,7 +87,7 @@ def test_steps_on_genre_totals_do_not_read_the_lines_again(spark, data_dir, name
 @pytest.mark.parametrize("name", [
     "genre_revenue_by_month", "genre_growth_by_year", "revenue_anomalies", "album_purchases",
     "multi_genre_customers", "top_tracks", "new_label_albums", "top_track_per_customer",
-    "album_recommendations", "sales_cube",
+    "album_recommendations", "sales_cube", "sales_fact",
 ])
 def test_more_lines_get_more_tasks(spark, data_dir, name, monkeypatch):
     path, made = str(data_dir / "sf0.001"), []
