@@ -4,6 +4,7 @@ deliveries; column profiles; plans of the promotion lookup."""
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 
 import duckdb
@@ -48,6 +49,14 @@ def test_genre_paths_equal_all_paths_counted(spark, data_dir, folder):
     assert all(r.share == pytest.approx(r.customers / len(first)) for r in rows)
 
 
+def test_customers_of_a_common_path_are_counted_in_every_task(spark):
+    days = [datetime(2020, 1, day) for day in range(1, 4)]
+    rows = [([7, 5, 9], days)] * 90 + [([5, 7], [days[0], days[0]])] * 9 + [([9, 5], days[:2])] * 30
+    histories = spark.createDataFrame(rows, "genres array<bigint>, times array<timestamp_ntz>").repartition(5)
+    assert discovery._followed(histories, [(7, 5), (5, 7), (5, 9), (9, 5)], 30) == {(7, 5): 90, (5, 9): 90, (9, 5): 30}
+    assert discovery._followed(histories, [(7, 5, 9), (9, 7, 5)], 1) == {(7, 5, 9): 90}
+
+
 def test_influence_solves_the_walk(spark, data_dir):
     store = load_store(spark, str(data_dir / "sf0.001"))
     lines = store.invoice_line.join(store.track, "track_id").join(store.album.select("album_id"), "album_id")
@@ -104,6 +113,19 @@ def test_a_delivery_writes_only_its_months(spark, data_dir, scratch):
     assert [p.name for p in (folder / "added" / "00000002-2" / "customers").glob("part=*")] == ["part=2021-12"]
 
 
+def test_saved_customers_are_not_written_again(spark, data_dir, scratch):
+    invoices = load_store(spark, str(data_dir / "sf0.001")).invoice.where("customer_id is not null")
+    for number in range(3):
+        add_delivery(invoices.where(f"pmod(hash(invoice_id), 3) = {number}"), number, str(scratch))
+    saved = sum(spark.read.parquet(str(p)).count() for p in (scratch / "added").glob("*/customers"))
+    assert saved == invoices.selectExpr("date_format(invoice_date, 'yyyy-MM')", "customer_id").distinct().count()
+
+
+def test_profile_sorts_no_values(spark, data_dir):
+    plan = column_profile(load_store(spark, str(data_dir / "sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort [" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_column_profile(spark, data_dir, folder):
     rows = column_profile(load_store(spark, str(data_dir / folder))).collect()
